@@ -306,7 +306,8 @@ def stream_score_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     state_path, model_path = _fit_shopper_segments(spark, df, out)
     return streams.score_stream(
         spark,
-        f"{base_dir.rstrip('/')}/shoppers.parquet",
+        base_dir,
+        "shoppers.parquet",
         F.unix_micros(F.col("updated_at")) >= F.lit(SHOPPER_FIT_BEFORE_MICROS),
         load_feature_state(spark, state_path),
         KMeansModel.load(model_path),
@@ -320,7 +321,7 @@ def stream_append_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run records read as a stream and appended to an empty history table."""
     out = run_dir(spark, "stream_append_run_history")
     return streams.append_stream(
-        spark, f"{base_dir.rstrip('/')}/run_log.parquet", f"{out}/history", f"{out}/history_checkpoint"
+        spark, base_dir, "run_log.parquet", f"{out}/history", f"{out}/history_checkpoint"
     )
 
 

@@ -32,24 +32,32 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint_path: str) -> No
         raise query.exception()
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet location read as a stream, with the schema taken from the files."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def file_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files of ``folder`` matching ``file_glob`` read as a stream.
+
+    The schema is taken from the files present when the stream is defined.
+    """
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
-def append_stream(spark: SparkSession, source_path: str, history_path: str, checkpoint_path: str) -> DataFrame:
-    """Append every record arriving at ``source_path`` to the history, each exactly once."""
-    run_available(file_stream(spark, source_path), history_path, checkpoint_path)
+def append_stream(
+    spark: SparkSession, folder: str, file_glob: str, history_path: str, checkpoint_path: str
+) -> DataFrame:
+    """Append every record arriving in ``folder`` to the history, each exactly once."""
+    run_available(file_stream(spark, folder, file_glob), history_path, checkpoint_path)
     return spark.read.parquet(history_path)
 
 
 def score_stream(
     spark: SparkSession,
-    source_path: str,
+    folder: str,
+    file_glob: str,
     keep_rows,
     state: FeatureState,
     model,
@@ -64,7 +72,7 @@ def score_stream(
     """
     from tabseg.operators.cluster import FittedClusters
 
-    stream = file_stream(spark, source_path).where(keep_rows)
+    stream = file_stream(spark, folder, file_glob).where(keep_rows)
     feats = state.transform(stream, "features", skip_unseen=True)
     scored = FittedClusters("KMeans", 0, 0, model).transform(feats, "features")
     out = scored.select(*[F.col(k) for k in keys], "features", "prediction")
