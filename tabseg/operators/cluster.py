@@ -1,8 +1,10 @@
-"""Clustering with Spark MLlib: k-means and Gaussian mixtures.
+"""Clustering: k-means (Spark MLlib) and Gaussian mixtures (log-space EM).
 
-Models are fitted on a feature column of ``array<double>`` converted to an
-MLlib vector inside the JVM (``array_to_vector``).  The fitted frame is
-persisted for the duration of the iterative fit and released afterwards.
+k-means is fitted on a feature column of ``array<double>`` converted to an
+MLlib vector inside the JVM (``array_to_vector``).  Gaussian mixtures use
+:mod:`tabseg.operators.mixture`, which keeps MLlib's model and defaults but
+cannot underflow.  The fitted frame is persisted for the duration of the
+iterative fit and released afterwards.
 
 A Gaussian mixture can silently collapse on wide, scaled data: every row gets
 uniform membership probabilities and lands in one cluster.
@@ -15,11 +17,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabseg.operators.mixture import GaussianMixtureFit, fit_mixture
+
 ALGORITHMS = ("GMM", "KMeans")
 UNIFORM_TOLERANCE = 1e-6
 VECTOR_COL = "__features_vector"
@@ -47,15 +51,8 @@ def with_vector(df: DataFrame, features_col: str = "features") -> DataFrame:
     return df.withColumn(VECTOR_COL, array_to_vector(F.col(features_col)))
 
 
-def estimator(algorithm: str, k: int, seed: int, max_iter: int | None = None, tol: float | None = None):
-    if algorithm == "KMeans":
-        est = KMeans(k=k, seed=seed, featuresCol=VECTOR_COL, predictionCol="prediction")
-    elif algorithm == "GMM":
-        est = GaussianMixture(
-            k=k, seed=seed, featuresCol=VECTOR_COL, predictionCol="prediction", probabilityCol="probability"
-        )
-    else:
-        raise ParameterError(f"unknown algorithm {algorithm!r}")
+def kmeans_estimator(k: int, seed: int, max_iter: int | None = None, tol: float | None = None) -> KMeans:
+    est = KMeans(k=k, seed=seed, featuresCol=VECTOR_COL, predictionCol="prediction")
     if max_iter is not None:
         est = est.setMaxIter(max_iter)
     if tol is not None:
@@ -68,26 +65,25 @@ class FittedClusters:
     algorithm: str
     k: int
     seed: int
-    model: KMeansModel | GaussianMixtureModel
+    model: KMeansModel | GaussianMixtureFit
 
     def transform(self, df: DataFrame, features_col: str = "features") -> DataFrame:
         """Add ``prediction`` (int) and, for mixtures, ``probability`` (array<double>)."""
-        scored = self.model.transform(with_vector(df, features_col))
-        scored = scored.withColumn("prediction", F.col("prediction").cast("int"))
         if self.algorithm == "GMM":
-            scored = scored.withColumn("probability", vector_to_array(F.col("probability")))
-        return scored.drop(VECTOR_COL)
+            return self.model.transform(df, features_col)
+        scored = self.model.transform(with_vector(df, features_col))
+        return scored.withColumn("prediction", F.col("prediction").cast("int")).drop(VECTOR_COL)
 
     @property
     def log_likelihood(self) -> float | None:
         if self.algorithm == "GMM":
-            return float(self.model.summary.logLikelihood)
+            return float(self.model.log_likelihood)
         return None
 
     def centres(self) -> list[list[float]]:
         if self.algorithm == "KMeans":
             return [list(map(float, c)) for c in self.model.clusterCenters()]
-        return [list(map(float, g.mean)) for g in self.model.gaussians]
+        return [list(map(float, m)) for m in self.model.params.means]
 
 
 def fit_clusters(
@@ -100,10 +96,15 @@ def fit_clusters(
     tol: float | None = None,
 ) -> FittedClusters:
     """Fit k-means or a Gaussian mixture to ``df[features_col]``."""
+    if algorithm == "GMM":
+        fit = fit_mixture(df, k, seed, features_col, max_iter or 100, 0.01 if tol is None else tol)
+        return FittedClusters(algorithm, k, seed, fit)
+    if algorithm != "KMeans":
+        raise ParameterError(f"unknown algorithm {algorithm!r}")
     data = with_vector(df.select(features_col), features_col).select(VECTOR_COL)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = estimator(algorithm, k, seed, max_iter, tol).fit(data)
+        model = kmeans_estimator(k, seed, max_iter, tol).fit(data)
     finally:
         data.unpersist()
     return FittedClusters(algorithm, k, seed, model)
@@ -116,12 +117,9 @@ def fit_best_of_seeds(
 
     Ties go to the earlier seed in ``seeds``.
     """
-    data = with_vector(df.select(features_col), features_col).select(VECTOR_COL)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    fits = []
+    data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for seed in seeds:
-            fits.append(FittedClusters("GMM", k, seed, estimator("GMM", k, seed).fit(data)))
+        fits = [FittedClusters("GMM", k, seed, fit_mixture(data, k, seed, features_col)) for seed in seeds]
     finally:
         data.unpersist()
     scores = [(f.seed, f.log_likelihood) for f in fits]
