@@ -370,6 +370,12 @@ def cluster_digits_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.select(DIGIT_KEY, DIGIT_TARGET, "prediction")
 
 
+def cluster_digits_gmm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digit images clustered with a 10-component Gaussian mixture, seed 3."""
+    result = _cluster(spark, base_dir, "digits", DIGIT_KEY, DIGIT_TARGET, "GMM", 10)
+    return result.select(DIGIT_KEY, DIGIT_TARGET, "prediction")
+
+
 def cluster_from_feature_table_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clustering stage alone, started from the saved shopper feature table and manifest."""
     df = read_table(spark, base_dir, "shoppers")
