@@ -140,7 +140,10 @@ def cluster_feature_table(
     """Fit, assign, check for a collapsed mixture, project and export one CSV file."""
     cluster.check_parameters(algorithm, k, None, [])
     fitted = cluster.fit_clusters(ft.frame, algorithm, k, seed, FEATURES)
-    scored = fitted.transform(ft.frame, FEATURES)
+    # Score only the columns the result needs (mixtures score in Python workers).
+    wanted = set(keys) | {r.name for r in ft.state.roles if r.role in (NUMERIC, CATEGORICAL, TARGET)}
+    narrow = ft.frame.select(*[ft.source_names[n] for n in ft.source_names if n in wanted], FEATURES)
+    scored = fitted.transform(narrow, FEATURES)
     if algorithm == "GMM":
         cluster.assert_not_collapsed(scored, k)
     result = scored.select(*result_columns(ft, keys), F.col("prediction"))
