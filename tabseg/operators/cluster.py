@@ -47,6 +47,16 @@ def check_parameters(algorithm: str, k: int, target: str | None, columns: list[s
         raise ParameterError(f"no such target: {target!r}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism, for iterative fits.
+
+    A small table read from few files would otherwise keep most cores idle for
+    every iteration; a table that is already split finely is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def with_vector(df: DataFrame, features_col: str = "features") -> DataFrame:
     return df.withColumn(VECTOR_COL, array_to_vector(F.col(features_col)))
 
@@ -101,7 +111,7 @@ def fit_clusters(
         return FittedClusters(algorithm, k, seed, fit)
     if algorithm != "KMeans":
         raise ParameterError(f"unknown algorithm {algorithm!r}")
-    data = with_vector(df.select(features_col), features_col).select(VECTOR_COL)
+    data = spread(with_vector(df.select(features_col), features_col).select(VECTOR_COL))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = kmeans_estimator(k, seed, max_iter, tol).fit(data)
@@ -117,7 +127,7 @@ def fit_best_of_seeds(
 
     Ties go to the earlier seed in ``seeds``.
     """
-    data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(df.select(features_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fits = [FittedClusters("GMM", k, seed, fit_mixture(data, k, seed, features_col)) for seed in seeds]
     finally:

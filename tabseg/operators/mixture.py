@@ -192,7 +192,11 @@ def fit_mixture(
 ) -> GaussianMixtureFit:
     """Fit a ``k``-component full-covariance Gaussian mixture by EM."""
     spark = df.sparkSession
-    data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(features_col)
+    parallelism = spark.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        data = data.repartition(parallelism)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         d = len(data.first()[features_col])
         km = KMeans(k=k, seed=seed, featuresCol="__v").fit(data.select(array_to_vector(features_col).alias("__v")))
