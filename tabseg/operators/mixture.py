@@ -193,12 +193,14 @@ def fit_mixture(
     """Fit a ``k``-component full-covariance Gaussian mixture by EM."""
     spark = df.sparkSession
     data = df.select(features_col)
-    parallelism = spark.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
+    d = len(data.first()[features_col])
+    # Each partition ships k * d * d partial sums per iteration; spread the rows
+    # over more cores only while every partition keeps at least k * d rows.
+    wanted = max(1, min(spark.sparkContext.defaultParallelism, data.count() // (k * d)))
+    if data.rdd.getNumPartitions() < wanted:
+        data = data.repartition(wanted)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        d = len(data.first()[features_col])
         km = KMeans(k=k, seed=seed, featuresCol="__v").fit(data.select(array_to_vector(features_col).alias("__v")))
         centres = np.array([np.asarray(c) for c in km.clusterCenters()])
         if centres.shape[0] < k:  # fewer distinct points than components
