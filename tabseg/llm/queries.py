@@ -6,8 +6,10 @@ Every job takes ``(spark, base_dir)`` and reads whole tables and whole texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup
+from tabseg.llm import exact_dedup, token_count
+from tabseg.llm.tokens import tokenizer_file
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,3 +19,13 @@ def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicate_groups(_documents(spark, base_dir))
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    docs = _documents(spark, base_dir).select("doc_id", "text")
+    counted = token_count.with_token_counts(docs, tokenizer_file("word_bpe_49k.json"))
+    return counted.select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > 2048).alias("over_limit"),
+    )
