@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup, token_count
+from tabseg.llm import exact_dedup, packing, token_count, token_store
 from tabseg.llm.tokens import tokenizer_file
+from tabseg.session import run_dir
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,3 +30,18 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > 2048).alias("over_limit"),
     )
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to a token store and describe what it holds."""
+    path = run_dir(spark, "token-store")
+    token_store.write_token_store(_documents(spark, base_dir), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_store.read_token_store(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of up to 2048 tokens."""
+    packed = packing.pack_documents(_documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
