@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup, packing, token_count, token_store
+from tabseg.llm import exact_dedup, language, packing, token_count, token_store
 from tabseg.llm.tokens import tokenizer_file
 from tabseg.session import run_dir
 
@@ -45,3 +45,14 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of up to 2048 tokens."""
     packed = packing.pack_documents(_documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"), end_id=1)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def identified_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document; a third of the labelled ones is held out of the fit."""
+    docs = _documents(spark, base_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    models = language.fit_language_models(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identified_language(models, F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted"
+    )
