@@ -6,8 +6,7 @@ pass fills a Bloom filter that keeps only the bits set by at least two
 documents, and the second pass probes it: a document with an unset bit has no
 copy anywhere and passes straight through.  Only the others shuffle.
 
-The filter is a table of bitmaps of fixed total size (``filter_bits``), so it
-can always be broadcast.  More documents than it was sized for let more rows
+More documents than the filter was sized for (``filter_bits``) let more rows
 through to the shuffle; the result stays exact.
 """
 
@@ -16,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabseg.llm.bloom import FILTER_BITS, bloom_filter, with_filter_flag
 from tabseg.llm.stage import staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-FILTER_BITS = 1 << 26
-PROBES = 2
 
 
 def text_digest(text: Column) -> Column:
@@ -31,38 +29,6 @@ def text_digest(text: Column) -> Column:
     return F.sha2(bare, 256)
 
 
-def _bit(digest: Column, probe: int, filter_bits: int) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(probe)), F.lit(filter_bits)) + 1
-
-
-def repeat_filter(digests: DataFrame, digest: str, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Bitmaps (bucket, bits) of the filter positions that two or more rows set."""
-    positions = F.array(*[_bit(F.col(digest), i, filter_bits) for i in range(PROBES)])
-    repeated = (
-        digests.select(F.explode(positions).alias("position"))
-        .groupBy("position").agg(F.count("*").alias("n")).where("n > 1")
-    )
-    return repeated.groupBy(F.bitmap_bucket_number("position").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("bits")
-    )
-
-
-def with_repeat_flag(rows: DataFrame, digest: str, bitmaps: DataFrame, flag: str,
-                     filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Add ``flag``: false only for rows whose digest certainly occurs once."""
-    out, hits = rows, F.lit(True)
-    for i in range(PROBES):
-        bucket, bits = f"{flag}_bucket_{i}", f"{flag}_bits_{i}"
-        position = _bit(F.col(digest), i, filter_bits)
-        # The bitmaps have filter_bits bits in all, whatever the corpus holds.
-        probe = F.broadcast(bitmaps.select(F.col("bucket").alias(bucket), F.col("bits").alias(bits)))
-        out = out.join(probe, F.bitmap_bucket_number(position) == F.col(bucket), "left")
-        offset = F.bitmap_bit_position(position)
-        byte = F.conv(F.hex(F.substring(bits, (offset / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-        hits = hits & F.coalesce(F.getbit(byte, (offset % 8).cast("int")) == 1, F.lit(False))
-    return out.withColumn(flag, hits).select(*rows.columns, flag)
-
-
 def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            filter_bits: int = FILTER_BITS) -> DataFrame:
     """Label every document with the member of its group of equal texts that stays.
@@ -82,7 +48,7 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
         ),
         "text-digests",
     )
-    flagged = with_repeat_flag(rows, "digest", repeat_filter(rows, "digest", filter_bits), "repeated", filter_bits)
+    flagged = with_filter_flag(rows, "digest", bloom_filter(rows, "digest", 2, filter_bits), "repeated", filter_bits)
     single = flagged.where("NOT repeated").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
@@ -119,6 +85,6 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .alias("rank"),
     )
     digests = staged(row.select("digest"), "text-digests")
-    flagged = with_repeat_flag(row, "digest", repeat_filter(digests, "digest", filter_bits), "repeated", filter_bits)
+    flagged = with_filter_flag(row, "digest", bloom_filter(digests, "digest", 2, filter_bits), "repeated", filter_bits)
     best = flagged.where("repeated").groupBy("digest").agg(F.max_by("row", "rank").alias("row"))
     return flagged.where("NOT repeated").select("row.*").unionByName(best.select("row.*"))

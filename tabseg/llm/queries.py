@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup, language, packing, token_count, token_store
+from tabseg.llm import exact_dedup, language, near_dedup, packing, token_count, token_store
 from tabseg.llm.tokens import tokenizer_file
 from tabseg.session import run_dir
 
@@ -56,3 +56,8 @@ def identified_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted"
     )
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_dedup.near_duplicate_groups(_documents(spark, base_dir), percent=85)
