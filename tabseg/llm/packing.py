@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabseg.llm.tokens import encode_texts
+from tabseg.llm.tokens import encode_texts, id_memory
 
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
@@ -72,10 +72,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     contexts = tuple(sorted(contexts))
 
     def pack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        memory = id_memory(tokenizer)
         sequence = step = TaskContext.get().partitionId() << 33
         windows, steps = Counter(), {}  # by context length
         for batch in batches:
-            encoded = encode_texts(tokenizer, batch["text"].tolist(), end_id)
+            encoded = encode_texts(memory, batch["text"].tolist(), end_id)
             doc_ids, rows = batch["id"].tolist(), []
             for context, window in pack([len(ids) // 4 for ids in encoded], contexts):
                 if windows[context] * context % step_tokens == 0:

@@ -11,14 +11,14 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabseg.llm.tokens import WordMemory, load_tokenizer
+from tabseg.llm.tokens import MEMORY_WORDS, WordMemory, load_tokenizer
 
 
 def count_merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -62,20 +62,20 @@ def _word_counter(content: str) -> Callable[[str], int]:
     tokenizer = load_tokenizer(content)
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     pieces = tokenizer.pre_tokenizer.pre_tokenize_str
+    merged = lru_cache(MEMORY_WORDS)(lambda piece: count_merged([*piece[:-1], piece[-1] + suffix], ranks))
 
     def count(word: str) -> int:
         parts = split(word)
         total = len(parts) - 1  # each added token is one token
         for part in filter(None, parts):
-            for piece, _ in pieces(normalize(part)):
-                total += count_merged([*piece[:-1], piece[-1] + suffix], ranks)
+            total += sum(merged(piece) for piece, _ in pieces(normalize(part)))
         return total
 
     return count
 
 
-@lru_cache(maxsize=2)
-def _count_memory(content: str) -> WordMemory:
+def count_memory(content: str) -> WordMemory:
+    """A memory of words' token counts."""
     count = _word_counter(content)
     return WordMemory(lambda words: [count(w) for w in words])
 
@@ -88,7 +88,9 @@ def with_token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", o
     """
 
     @F.pandas_udf("long")
-    def n_tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series([sum(counts) for counts in _count_memory(tokenizer).values(texts.tolist())], dtype="int64")
+    def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        memory = count_memory(tokenizer)
+        for texts in batches:
+            yield pd.Series([sum(counts) for counts in memory.values(texts.tolist())], dtype="int64")
 
     return docs.withColumn(out_col, n_tokens(F.col(text_col)))

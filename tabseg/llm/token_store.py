@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tabseg.llm.tokens import encode_texts
+from tabseg.llm.tokens import encode_texts, id_memory
 
 BLOCK_IDS = 1 << 16
 
@@ -62,6 +62,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, number = TaskContext.get().partitionId(), 0
         parts, listed, size = [], [], 0
+        memory = id_memory(tokenizer)
 
         def block() -> tuple:
             ids = np.frombuffer(b"".join(parts), "<u4")
@@ -70,7 +71,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         for batch in batches:
             rows = []
             doc_ids = [None if pd.isna(i) else int(i) for i in batch["id"]]
-            for doc_id, ids in zip(doc_ids, encode_texts(tokenizer, batch["text"].tolist(), end_id)):
+            for doc_id, ids in zip(doc_ids, encode_texts(memory, batch["text"].tolist(), end_id)):
                 total, at = len(ids) // 4, 0
                 while at < total:
                     length = min(total - at, block_ids - size)

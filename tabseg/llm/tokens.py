@@ -1,8 +1,8 @@
-"""Tokenizing with a per-process memory of words.
+"""Tokenizing with a memory of words.
 
 Byte-pair tokenizers treat every run of white space with the word after it on
 its own, so a text's tokens are its words' tokens in a row.  Words repeat; each
-Python worker tokenizes a word once and looks it up afterwards.
+task tokenizes a word once and looks it up afterwards.
 """
 
 from __future__ import annotations
@@ -14,12 +14,18 @@ from functools import lru_cache
 from itertools import chain
 from typing import Any
 
-#: Words each worker remembers; further new words are tokenized every time.
+#: Words each task remembers; further new words are tokenized every time.
 MEMORY_WORDS = 500_000
 
 #: Characters with Unicode's White_Space property, which tokenizers' \s matches.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Punctuation that always begins a new token after a letter or digit.  The characters
+#: of <|...|> tokens are not among it, because those tokens must stay in one piece.
+_PUNCTUATION = "!-/:;=?@\\[-`{}~"
+_LETTER = "A-Za-z0-9À-ÖØ-öø-ÿ"
+_WORD = re.compile(
+    f"[{_SPACE}]*(?:[{_LETTER}]++(?![^{_SPACE}{_PUNCTUATION}])|[^{_SPACE}]+)|[{_SPACE}]+"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -74,8 +80,8 @@ class _Either(dict):
         return self._second[key]
 
 
-@lru_cache(maxsize=2)
-def _id_memory(content: str) -> WordMemory:
+def id_memory(content: str) -> WordMemory:
+    """A memory of words' token ids, as little-endian unsigned 32-bit integers."""
     import numpy as np
 
     tokenizer = load_tokenizer(content)
@@ -87,7 +93,7 @@ def _id_memory(content: str) -> WordMemory:
     return WordMemory(ids)
 
 
-def encode_texts(content: str, texts: list[str | None], end_id: int) -> list[bytes]:
-    """Each text's token ids and ``end_id``, as little-endian unsigned 32-bit integers."""
+def encode_texts(memory: WordMemory, texts: list[str | None], end_id: int) -> list[bytes]:
+    """Each text's token ids and ``end_id``, from an :func:`id_memory`."""
     end = end_id.to_bytes(4, "little")
-    return [b"".join(values) + end for values in _id_memory(content).values(texts)]
+    return [b"".join(values) + end for values in memory.values(texts)]

@@ -4,15 +4,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabseg.llm.token_count import _count_memory, with_token_counts
-from tabseg.llm.tokens import encode_texts, load_tokenizer, tokenizer_file
+from tabseg.llm.token_count import count_memory, with_token_counts
+from tabseg.llm.tokens import encode_texts, id_memory, load_tokenizer, tokenizer_file
 
 TEXTS = [
     None, "", " ", "\n\n  two  spaces\t\ttabs ", "It's the end<|endoftext|> of <|startoftext|>it", "<|ENDOFTEXT|>",
     "Änderungen für año é é ﬁ ½ ½", "no\xa0break \xa0 　 wide thin", "a\x1cb \x1f\x00", "🎉🎉 emoji 👩‍👩‍👧",
     "x" * 3000, "word " * 20_000, "1234567 89", "!!! ??? ...   ---", "İstanbul ǅ ß ẞ", "'S 'Ll don't DON'T",
 ]
-pieces = st.sampled_from(["the", "Of", " ", "  ", "\n", "'s", "'", ",", "é", "́", "\xa0", "12", "<|endoftext|>", "-", "\x1d"])
+PIECES = st.sampled_from(["the", "Of", " ", "  ", "\n", "'s", "'", ",", "é", "́", "\xa0", "12", "<|endoftext|>", "-", "\x1d", "–", "<", "|", "ß", "½", "ñ"])
 
 
 def direct(name, text):
@@ -23,17 +23,17 @@ def check(texts):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         content = tokenizer_file(name)
         want = [direct(name, t) for t in texts]
-        got = [[int.from_bytes(b[i:i + 4], "little") for i in range(0, len(b), 4)] for b in encode_texts(content, texts, 7)]
+        got = [[int.from_bytes(b[i:i + 4], "little") for i in range(0, len(b), 4)] for b in encode_texts(id_memory(content), texts, 7)]
         assert got == [ids + [7] for ids in want]
-        assert [sum(v) for v in _count_memory(content).values(texts)] == [len(ids) for ids in want]
+        assert [sum(v) for v in count_memory(content).values(texts)] == [len(ids) for ids in want]
 
 
 def test_listed_texts():
     check(TEXTS)
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.one_of(st.lists(pieces, max_size=12).map("".join), st.text(max_size=30)), max_size=5))
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.one_of(st.lists(PIECES, max_size=12).map("".join), st.text(max_size=30)), max_size=5))
 def test_any_text(texts):
     check(texts)
 
