@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup, language, near_dedup, packing, token_count, token_store
+from tabseg.llm import exact_dedup, language, near_dedup, packing, secrets, token_count, token_store
 from tabseg.llm.tokens import tokenizer_file
 from tabseg.session import run_dir
 
@@ -61,3 +61,16 @@ def identified_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_dedup.near_duplicate_groups(_documents(spark, base_dir), percent=85)
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials, keys and random-looking strings in every document."""
+    docs = _documents(spark, base_dir)
+    models = secrets.fit_character_models(secrets.labelled_strings(docs))
+    found = secrets.secret_spans(docs, models)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] != secrets.KINDS.index(secrets.RANDOM))
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+        F.sha2(secrets.described(known), 256).alias("base_sha256"), secrets.described(F.col("spans")).alias("spans"),
+    )
