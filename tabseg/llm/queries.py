@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup, language, near_dedup, packing, secrets, token_count, token_store
+from tabseg.llm import exact_dedup, language, mixing, near_dedup, packing, secrets, token_count, token_store, vector_search
 from tabseg.llm.tokens import tokenizer_file
 from tabseg.session import run_dir
 
@@ -74,3 +74,14 @@ def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
         F.sha2(secrets.described(known), 256).alias("base_sha256"), secrets.described(F.col("spans")).alias("spans"),
     )
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document in a mixture that favours small sources a little."""
+    return mixing.mix_sources(_documents(spark, base_dir), temperature=0.7)
+
+
+def most_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth one."""
+    embeddings = spark.read.parquet(f"{base_dir}/embeddings.parquet")
+    return vector_search.top_inner_products(embeddings, F.col("vec_id") % 100 == 0)
