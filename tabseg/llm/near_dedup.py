@@ -151,3 +151,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return placed.select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """The documents with one of each group of near duplicates, all columns kept.
+
+    The document with the smallest id stays.  Rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, percent)
+    dropped = staged(groups.where("NOT kept").select(F.col(id_col).alias("_dropped")), "near-duplicates")
+    # Only documents that the filter cannot rule out are shuffled to be looked up.
+    flagged = with_filter_flag(docs, id_col, bloom_filter(dropped, "_dropped"), "_perhaps")
+    looked_up = flagged.where("_perhaps").join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return flagged.where("NOT _perhaps").unionByName(looked_up).drop("_perhaps")
