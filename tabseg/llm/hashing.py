@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 
@@ -21,7 +21,7 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-@cache
+@lru_cache(maxsize=4)
 def _powers(bits: int, base: int) -> np.ndarray:
     out = np.full(1 << bits, base, np.uint64)
     out[0] = 1

@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabseg.llm import exact_dedup, language, mixing, near_dedup, packing, secrets, token_count, token_store, vector_search
+from tabseg.llm import (
+    exact_dedup, language, mixing, near_dedup, packing, secrets,
+    substring_dedup, token_count, token_store, vector_search,
+)
 from tabseg.llm.tokens import tokenizer_file
 from tabseg.session import run_dir
 
@@ -85,3 +88,12 @@ def most_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten vectors with the highest inner products for every hundredth one."""
     embeddings = spark.read.parquet(f"{base_dir}/embeddings.parquet")
     return vector_search.top_inner_products(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def repeated_substrings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    cut = substring_dedup.drop_repeated_substrings(_documents(spark, base_dir))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
