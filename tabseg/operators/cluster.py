@@ -22,10 +22,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabseg.operators.mixture import GaussianMixtureFit, fit_mixture
+from tabseg.operators.layout import by_value
+from tabseg.operators.mixture import FIT_PARTITIONS, GaussianMixtureFit, fit_mixture
 
 ALGORITHMS = ("GMM", "KMeans")
 UNIFORM_TOLERANCE = 1e-6
+KMEANS_PARTITIONS = 16
 VECTOR_COL = "__features_vector"
 
 
@@ -47,16 +49,6 @@ def check_parameters(algorithm: str, k: int, target: str | None, columns: list[s
         raise ParameterError(f"no such target: {target!r}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the cluster's default parallelism, for iterative fits.
-
-    A small table read from few files would otherwise keep most cores idle for
-    every iteration; a table that is already split finely is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def with_vector(df: DataFrame, features_col: str = "features") -> DataFrame:
     return df.withColumn(VECTOR_COL, array_to_vector(F.col(features_col)))
 
@@ -104,15 +96,21 @@ def fit_clusters(
     features_col: str = "features",
     max_iter: int | None = None,
     tol: float | None = None,
+    partitions: int | None = None,
 ) -> FittedClusters:
-    """Fit k-means or a Gaussian mixture to ``df[features_col]``."""
+    """Fit k-means or a Gaussian mixture to ``df[features_col]``.
+
+    ``partitions`` sets how finely the rows are split for the fit.  Large tables
+    need more than the default; the same number gives the same clusters anywhere.
+    """
     if algorithm == "GMM":
-        fit = fit_mixture(df, k, seed, features_col, max_iter or 100, 0.01 if tol is None else tol)
+        fit = fit_mixture(df, k, seed, features_col, max_iter or 100, 0.01 if tol is None else tol,
+                          partitions=partitions or FIT_PARTITIONS)
         return FittedClusters(algorithm, k, seed, fit)
     if algorithm != "KMeans":
         raise ParameterError(f"unknown algorithm {algorithm!r}")
-    data = spread(with_vector(df.select(features_col), features_col).select(VECTOR_COL))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = by_value(df.select(features_col), features_col, partitions or KMEANS_PARTITIONS)
+    data = with_vector(data, features_col).select(VECTOR_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = kmeans_estimator(k, seed, max_iter, tol).fit(data)
     finally:

@@ -46,12 +46,6 @@ from tabseg.operators.roles import (
 # Vocabularies up to this many levels are held as literal maps in the plan;
 # larger ones stay in a table and are joined to the rows.
 INLINE_LEVELS = 1024
-# A vocabulary table joined to the rows is broadcast only up to this many rows;
-# beyond it the join shuffles on the level (AQE splits a hot level).
-BROADCAST_LEVELS = 1_000_000
-# One-hot blocks up to this width are built slot by slot (code-generated);
-# wider ones with a single array expression.
-LITERAL_BLOCK_SLOTS = 64
 
 
 class FeatureError(ValueError):
@@ -221,14 +215,15 @@ class FeatureState:
 
     @staticmethod
     def _block(slots: int, rank: Column) -> Column:
-        if slots == 0:
-            return F.array().cast("array<double>")
-        if slots <= LITERAL_BLOCK_SLOTS:
-            return F.array(*[F.when(rank == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(slots)])
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(slots - 1)),
-            lambda i: F.when(i == rank, F.lit(1.0)).otherwise(F.lit(0.0)),
-        )
+        """``slots`` zeros with a one at ``rank``; the last-ranked level has no slot."""
+
+        def filled(r: Column) -> Column:
+            zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+            one = F.concat(zeros(r), F.array(F.lit(1.0)), zeros(F.lit(slots - 1) - r))
+            return F.when(r < slots, one).otherwise(zeros(F.lit(slots)))
+
+        # Inside the lambda the rank is looked up once, not once for every slot.
+        return F.get(F.transform(F.array(rank), filled), F.lit(0))
 
     def transform(
         self,
@@ -265,8 +260,6 @@ class FeatureState:
             vocab = self.level_table.where(F.col("column_name") == c.name).select(
                 F.col("level").alias(key), F.col("rank").alias(rank)
             )
-            if c.n_levels <= BROADCAST_LEVELS:
-                vocab = F.broadcast(vocab)
             out = out.join(
                 vocab,
                 filled_level(source(c.name), self.fill_value) == F.col(key),

@@ -16,8 +16,14 @@ the change of the total log-likelihood) but
 Each iteration is one pass over the persisted feature rows: every partition
 turns its Arrow batches into numpy arrays and emits the sufficient statistics
 (responsibility sums, weighted sums and weighted outer products) for each
-component; only these model-sized partials are combined on the driver.  The
-parameters go to the executors as a broadcast variable.
+component.  Partials of more than ``FAN_IN`` partitions are first added up on
+the executors, so what reaches the driver has the size of the model and does
+not grow with the table.  The parameters go to the executors as a broadcast
+variable.
+
+All sums are taken around the mean of the starting centres.  A column whose
+mean is large next to its deviation would otherwise lose its variance to
+rounding.
 """
 
 from __future__ import annotations
@@ -28,18 +34,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabseg.operators.layout import by_value
+
 # The per-partition numpy kernels below travel with each task, so executors
 # need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RIDGE = 1e-6
-STATS_SCHEMA = "j int, n double, s array<double>, q array<double>, ll double, rows long"
+#: Partial statistics that are added up in one place.
+FAN_IN = 16
+#: Partitions of a fit unless the caller says otherwise.  The layout decides in which order
+#: sums are taken, so it must not depend on the machine.
+FIT_PARTITIONS = 8
+STATS_SCHEMA = "part int, j int, n double, s array<double>, q array<double>, ll double"
+
+MODEL_SCHEMA = (
+    "component int, weight double, mean array<double>, covariance array<double>, log_likelihood double, "
+    "iterations int, features_col string"
+)
 
 
 @dataclass
@@ -74,60 +92,69 @@ def _rows(batch: pd.DataFrame, col: str) -> np.ndarray:
     return np.stack(batch[col].to_numpy()).astype(np.float64, copy=False)
 
 
-def _stats_frame(k: int, d: int, n, s, q, ll: float, rows: int) -> pd.DataFrame:
+def _stats_frame(part: int, n, s, q, ll) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "j": np.arange(k, dtype=np.int32),
-            "n": n,
-            "s": [s[j] for j in range(k)],
-            "q": [q[j].ravel() for j in range(k)],
-            "ll": [ll] + [0.0] * (k - 1),
-            "rows": [rows] + [0] * (k - 1),
+            "part": np.int32(part), "j": np.arange(len(n), dtype=np.int32), "n": n, "s": list(s),
+            "q": [m.ravel() for m in q], "ll": ll,
         }
     )
 
 
-def _sufficient_statistics(data: DataFrame, col: str, k: int, d: int, params_bc, hard_centres_bc=None):
-    """Sum of responsibilities, weighted sums and outer products per component, plus log-likelihood."""
+def _added(group: pd.DataFrame) -> pd.DataFrame:
+    """One row for all partial statistics of a component."""
+    first = group.iloc[:1].copy()
+    for name in ("n", "s", "q", "ll"):
+        first[name] = [sum(group[name])]
+    return first
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Responsibilities of the nearest centre, without a rows x centres x columns array."""
+    distance = (centres**2).sum(axis=1) - 2 * (x @ centres.T)
+    r = np.zeros(distance.shape)
+    r[np.arange(len(x)), distance.argmin(axis=1)] = 1.0
+    return r
+
+
+def _sufficient_statistics(data: DataFrame, col: str, partitions: int, k: int, shift: np.ndarray, model) -> tuple:
+    """Sums of responsibilities, values and outer products per component, and the log-likelihood.
+
+    ``model`` broadcasts either centres, for hard assignment, or mixture factors.
+    """
+    d = len(shift)
 
     def partials(batches):
-        n, s, q = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
-        ll, rows = 0.0, 0
-        if hard_centres_bc is not None:
-            centres = hard_centres_bc.value
-        else:
-            means, inv, const = params_bc.value
+        n, s, q, ll = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d)), np.zeros(k)
         for batch in batches:
             if batch.empty:
                 continue
-            x = _rows(batch, col)
-            rows += x.shape[0]
-            if hard_centres_bc is not None:
-                dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-                r = np.zeros((x.shape[0], k))
-                r[np.arange(x.shape[0]), dist.argmin(axis=1)] = 1.0
+            x = _rows(batch, col) - shift
+            if len(model.value) == 1:
+                r = _nearest(x, *model.value)
             else:
-                lj = log_joint(x, means, inv, const)
+                lj = log_joint(x, *model.value)
                 top = lj.max(axis=1, keepdims=True)
                 lse = top[:, 0] + np.log(np.exp(lj - top).sum(axis=1))
                 r = np.exp(lj - lse[:, None])
-                ll += float(lse.sum())
+                ll[0] += float(lse.sum())
             n += r.sum(axis=0)
             s += r.T @ x
             for j in range(k):
                 q[j] += (x * r[:, j : j + 1]).T @ x
-        yield _stats_frame(k, d, n, s, q, ll, rows)
+        yield _stats_frame(TaskContext.get().partitionId(), n, s, q, ll)
 
-    parts = data.mapInPandas(partials, STATS_SCHEMA).collect()
-    n, s, q = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
-    ll, rows = 0.0, 0
-    for r in parts:
+    parts, left = data.mapInPandas(partials, STATS_SCHEMA), partitions
+    while left > FAN_IN:
+        parts = parts.withColumn("part", (F.col("part") / FAN_IN).cast("int")).groupBy("part", "j").applyInPandas(_added, STATS_SCHEMA)
+        left = -(-left // FAN_IN)
+    n, s, q, ll = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d)), 0.0
+    for r in sorted(parts.collect(), key=lambda r: r["part"]):
         n[r["j"]] += r["n"]
         s[r["j"]] += np.asarray(r["s"])
         q[r["j"]] += np.asarray(r["q"]).reshape(d, d)
         ll += r["ll"]
-        rows += r["rows"]
-    return n, s, q, ll, rows
+    return n, s, q, ll
 
 
 def _m_step(n, s, q, previous: MixtureParams | None, ridge: float) -> MixtureParams:
@@ -159,26 +186,40 @@ class GaussianMixtureFit:
     features_col: str = "features"
 
     def transform(self, df: DataFrame, features_col: str | None = None) -> DataFrame:
-        col = features_col or self.features_col
-        spark = df.sparkSession
+        """Add both columns; only the features go through Python, so all others stay as they are."""
         inv, const = self.params.factors()
-        bc = spark.sparkContext.broadcast((self.params.means, inv, const))
-        schema = df.select("*", F.lit(0).alias("prediction"), F.array(F.lit(0.0)).alias("probability")).schema
-
-        def score(batches):
-            means, inv_, const_ = bc.value
-            for batch in batches:
-                if batch.empty:
-                    yield batch.assign(prediction=pd.Series(dtype="int32"), probability=pd.Series(dtype=object))
-                    continue
-                x = _rows(batch, col)
-                lj = log_joint(x, means, inv_, const_)
-                top = lj.max(axis=1, keepdims=True)
-                p = np.exp(lj - top)
-                p /= p.sum(axis=1, keepdims=True)
-                yield batch.assign(prediction=lj.argmax(axis=1).astype(np.int32), probability=list(p))
+        model = df.sparkSession.sparkContext.broadcast((self.params.means, inv, const))
+
+        def score(features: pd.Series) -> pd.DataFrame:
+            if features.empty:
+                return pd.DataFrame({"prediction": pd.Series(dtype="int32"), "probability": pd.Series(dtype=object)})
+            lj = log_joint(np.stack(features.to_numpy()).astype(np.float64, copy=False), *model.value)
+            p = np.exp(lj - lj.max(axis=1, keepdims=True))
+            p /= p.sum(axis=1, keepdims=True)
+            return pd.DataFrame({"prediction": lj.argmax(axis=1).astype(np.int32), "probability": list(p)})
+
+        scored = F.pandas_udf(score, "prediction int, probability array<double>")
+        out = df.withColumn("__scored", scored(F.col(features_col or self.features_col)))
+        return out.withColumns({c: F.col(f"__scored.{c}") for c in ("prediction", "probability")}).drop("__scored")
+
+    def save(self, path: str) -> None:
+        """Write the mixture to a new folder, one row per component."""
+        p, spark = self.params, SparkSession.getActiveSession()
+        rows = [
+            (j, float(p.weights[j]), p.means[j].tolist(), p.covariances[j].ravel().tolist(), float(self.log_likelihood),
+             self.iterations, self.features_col)
+            for j in range(len(p.weights))
+        ]
+        spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1).write.parquet(path)
 
-        return df.mapInPandas(score, schema)
+
+def load_mixture(spark: SparkSession, path: str) -> GaussianMixtureFit:
+    """Read a mixture written by :meth:`GaussianMixtureFit.save`."""
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["component"])
+    means = np.array([r["mean"] for r in rows])
+    covariances = np.array([r["covariance"] for r in rows]).reshape(len(rows), means.shape[1], means.shape[1])
+    params = MixtureParams(np.array([r["weight"] for r in rows]), means, covariances)
+    return GaussianMixtureFit(params, rows[0]["log_likelihood"], rows[0]["iterations"], rows[0]["features_col"])
 
 
 def fit_mixture(
@@ -189,36 +230,39 @@ def fit_mixture(
     max_iter: int = 100,
     tol: float = 0.01,
     ridge: float = RIDGE,
+    partitions: int = FIT_PARTITIONS,
 ) -> GaussianMixtureFit:
-    """Fit a ``k``-component full-covariance Gaussian mixture by EM."""
+    """Fit a ``k``-component full-covariance Gaussian mixture by EM.
+
+    Rows are laid out by their values in ``partitions`` partitions, so the fit
+    does not depend on how the table is stored or on the number of cores.
+    """
     spark = df.sparkSession
-    data = df.select(features_col)
-    d = len(data.first()[features_col])
-    # Each partition ships k * d * d partial sums per iteration; spread the rows
-    # over more cores only while every partition keeps at least k * d rows.
-    wanted = max(1, min(spark.sparkContext.defaultParallelism, data.count() // (k * d)))
-    if data.rdd.getNumPartitions() < wanted:
-        data = data.repartition(wanted)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = by_value(df.select(features_col), features_col, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         km = KMeans(k=k, seed=seed, featuresCol="__v").fit(data.select(array_to_vector(features_col).alias("__v")))
         centres = np.array([np.asarray(c) for c in km.clusterCenters()])
         if centres.shape[0] < k:  # fewer distinct points than components
             extra = np.repeat(centres[:1], k - centres.shape[0], axis=0)
             centres = np.vstack([centres, extra])
-        hard = spark.sparkContext.broadcast(centres)
-        n, s, q, _, _ = _sufficient_statistics(data, features_col, k, d, None, hard)
-        params = _m_step(n, s, q, None, ridge)
-        previous_ll, ll, it = -math.inf, -math.inf, 0
-        for it in range(1, max_iter + 1):
-            inv, const = params.factors()
-            bc = spark.sparkContext.broadcast((params.means, inv, const))
-            n, s, q, ll, _ = _sufficient_statistics(data, features_col, k, d, bc)
-            bc.unpersist()
+        shift = centres.mean(axis=0)
+
+        def statistics(*model: np.ndarray) -> tuple:
+            sent = spark.sparkContext.broadcast(model)
+            try:
+                return _sufficient_statistics(data, features_col, partitions, k, shift, sent)
+            finally:
+                sent.unpersist()
+
+        params = _m_step(*statistics(centres - shift)[:3], None, ridge)
+        previous_ll, it = -math.inf, 0
+        while True:
+            n, s, q, ll = statistics(params.means, *params.factors())
+            if abs(ll - previous_ll) <= tol or it == max_iter:
+                break  # ll belongs to these parameters
+            previous_ll, it = ll, it + 1
             params = _m_step(n, s, q, params, ridge)
-            if abs(ll - previous_ll) <= tol:
-                break
-            previous_ll = ll
+        params.means = params.means + shift
         return GaussianMixtureFit(params, ll, it, features_col)
     finally:
         data.unpersist()

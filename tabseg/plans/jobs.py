@@ -22,10 +22,11 @@ from tabseg.functions.missing import filled_level, qcol
 from tabseg.operators import cluster
 from tabseg.operators.features import FeatureError, FeatureState, fit_feature_state, load_feature_state
 from tabseg.operators.roles import CATEGORICAL, NUMERIC, TARGET
-from tabseg.sources.csv import write_single_csv
+from tabseg.sources.csv import write_csv, write_single_csv
 from tabseg.sources.parquet import write_parquet
 
 FEATURES = "features"
+ORIGINAL_NAME = "original_name"
 
 
 def positional(position: int) -> str:
@@ -52,7 +53,10 @@ class FeatureTable:
 
 
 def to_positional(df: DataFrame, state: FeatureState) -> DataFrame:
-    return df.select(*[qcol(r.name).alias(positional(r.position)) for r in state.roles])
+    """Input columns under positional names; each keeps its original name as metadata."""
+    return df.select(*[
+        qcol(r.name).alias(positional(r.position), metadata={ORIGINAL_NAME: r.name}) for r in state.roles
+    ])
 
 
 def prepare_features(
@@ -92,7 +96,8 @@ def open_feature_table(spark: SparkSession, out_dir: str) -> FeatureTable:
     except Exception as exc:  # missing or unreadable manifest
         raise FeatureError(f"no readable feature manifest at {state_path}: {exc}") from exc
     frame = spark.read.parquet(table_path)
-    missing = [r.name for r in state.roles if positional(r.position) not in frame.columns]
+    stored = {f.name: f.metadata.get(ORIGINAL_NAME) for f in frame.schema}
+    missing = [r.name for r in state.roles if stored.get(positional(r.position)) != r.name]
     if FEATURES not in frame.columns:
         missing.append(FEATURES)
     if missing:
@@ -136,19 +141,30 @@ def cluster_feature_table(
     seed: int,
     keys: list[str],
     out_dir: str | None,
+    partitions: int | None = None,
+    one_file: bool = True,
 ) -> tuple[DataFrame, cluster.FittedClusters]:
-    """Fit, assign, check for a collapsed mixture, project and export one CSV file."""
+    """Fit, assign, check for a collapsed mixture, project and export as CSV.
+
+    With an ``out_dir``, rows are scored once: the scored table is written there,
+    and the check, the export and the result read it.  The export is one file
+    unless ``one_file`` is false.
+    """
     cluster.check_parameters(algorithm, k, None, [])
-    fitted = cluster.fit_clusters(ft.frame, algorithm, k, seed, FEATURES)
+    fitted = cluster.fit_clusters(ft.frame, algorithm, k, seed, FEATURES, partitions=partitions)
     # Score only the columns the result needs (mixtures score in Python workers).
     wanted = set(keys) | {r.name for r in ft.state.roles if r.role in (NUMERIC, CATEGORICAL, TARGET)}
     narrow = ft.frame.select(*[ft.source_names[n] for n in ft.source_names if n in wanted], FEATURES)
     scored = fitted.transform(narrow, FEATURES)
+    if out_dir is not None:
+        write_parquet(scored.drop(FEATURES), f"{out_dir}/scored")
+        scored = ft.frame.sparkSession.read.parquet(f"{out_dir}/scored")
     if algorithm == "GMM":
         cluster.assert_not_collapsed(scored, k)
     result = scored.select(*result_columns(ft, keys), F.col("prediction"))
     if out_dir is not None:
-        write_single_csv(result, f"{out_dir}/result_csv")
+        export = write_single_csv if one_file else write_csv
+        export(result, f"{out_dir}/result_csv")
     return result, fitted
 
 
@@ -161,14 +177,21 @@ def cluster_table(
     out_dir: str,
     keys: list[str] = (),
     max_ratio: float = 0.15,
+    max_levels: int | None = None,
+    partitions: int | None = None,
+    one_file: bool = True,
 ) -> DataFrame:
     """Cluster the rows of ``df`` end to end and export them with their cluster.
 
+    ``max_levels`` stops the job before it indexes a column with more levels.
+    Large tables need more ``partitions`` for the fit than the default, and an
+    export in several files (``one_file=False``).
+
     Parameters are checked before any job starts.  Returns the keys, the
     numerics with their original values as double, every categorical
     candidate with NULL filled, the target and ``prediction``.
     """
     cluster.check_parameters(algorithm, k, target, df.columns)
-    ft = prepare_features(df, target, out_dir, max_ratio=max_ratio)
-    result, _ = cluster_feature_table(ft, algorithm, k, seed, list(keys), out_dir)
+    ft = prepare_features(df, target, out_dir, max_ratio=max_ratio, max_levels=max_levels)
+    result, _ = cluster_feature_table(ft, algorithm, k, seed, list(keys), out_dir, partitions, one_file)
     return result

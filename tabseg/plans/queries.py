@@ -31,11 +31,13 @@ SHOPPER_KEY, SHOPPER_TARGET = "shopper_id", "responded"
 PASSENGER_KEY, PASSENGER_TARGET = "passenger_id", "survived"
 FLOWER_KEY, FLOWER_TARGET = "specimen_id", "species"
 DIGIT_KEY, DIGIT_TARGET = "image_id", "label"
+# Every partition of a mixture fit sends on 10 matrices of 784 x 784 numbers, so few are best.
+DIGIT_PARTITIONS = 2
 FLOWER_MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 # Rows exported before this instant (2026-01-01 00:00:00 UTC, in epoch
-# microseconds) fit the feature state; later rows are scored with it.
-SHOPPER_FIT_BEFORE_MICROS = 1_767_225_600_000_000
+# seconds) fit the feature state; later rows are scored with it.
+SHOPPER_FIT_BEFORE = 1_767_225_600
 # Passenger sailings before this date fit the encoding; later ones are scored.
 PASSENGER_FIT_BEFORE = "2026-01-01"
 
@@ -49,11 +51,11 @@ PROJECT_TABLES = ["shoppers", "passengers", "flowers", "digits", "run_log", "csv
 
 
 def _shopper_fit_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.unix_micros(F.col("updated_at")) < F.lit(SHOPPER_FIT_BEFORE_MICROS))
+    return df.where(F.col("updated_at") < F.timestamp_seconds(F.lit(SHOPPER_FIT_BEFORE)))
 
 
 def _shopper_new_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.unix_micros(F.col("updated_at")) >= F.lit(SHOPPER_FIT_BEFORE_MICROS))
+    return df.where(F.col("updated_at") >= F.timestamp_seconds(F.lit(SHOPPER_FIT_BEFORE)))
 
 
 # ---- profiles -------------------------------------------------------------------
@@ -308,7 +310,7 @@ def stream_score_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
         spark,
         base_dir,
         "shoppers.parquet",
-        F.unix_micros(F.col("updated_at")) >= F.lit(SHOPPER_FIT_BEFORE_MICROS),
+        F.col("updated_at") >= F.timestamp_seconds(F.lit(SHOPPER_FIT_BEFORE)),
         load_feature_state(spark, state_path),
         KMeansModel.load(model_path),
         [SHOPPER_KEY],
@@ -328,10 +330,10 @@ def stream_append_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- clustering ---------------------------------------------------------------------
 
 
-def _cluster(spark, base_dir, table, key, target, algorithm, k, keys=None) -> DataFrame:
+def _cluster(spark, base_dir, table, key, target, algorithm, k, keys=None, partitions=None) -> DataFrame:
     df = read_table(spark, base_dir, table)
     out = run_dir(spark, f"cluster_{table}_{algorithm.lower()}")
-    return jobs.cluster_table(df, algorithm, k, 3, target, out, keys or [key])
+    return jobs.cluster_table(df, algorithm, k, 3, target, out, keys or [key], partitions=partitions)
 
 
 def segment_shoppers_gmm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,7 +374,7 @@ def cluster_digits_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_digits_gmm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digit images clustered with a 10-component Gaussian mixture, seed 3."""
-    result = _cluster(spark, base_dir, "digits", DIGIT_KEY, DIGIT_TARGET, "GMM", 10)
+    result = _cluster(spark, base_dir, "digits", DIGIT_KEY, DIGIT_TARGET, "GMM", 10, partitions=DIGIT_PARTITIONS)
     return result.select(DIGIT_KEY, DIGIT_TARGET, "prediction")
 
 
@@ -415,7 +417,7 @@ def mixture_collapse_check_digits(spark: SparkSession, base_dir: str) -> DataFra
     """Whether a 10-component mixture fitted to the scaled digit features collapsed."""
     df = read_table(spark, base_dir, "digits")
     ft = jobs.prepare_features(df, DIGIT_TARGET, run_dir(spark, "mixture_collapse_check_digits"))
-    fitted = cluster.fit_clusters(ft.frame, "GMM", 10, 3, jobs.FEATURES)
+    fitted = cluster.fit_clusters(ft.frame, "GMM", 10, 3, jobs.FEATURES, partitions=DIGIT_PARTITIONS)
     return cluster.collapse_profile(fitted.transform(ft.frame), 10)
 
 

@@ -21,9 +21,6 @@ from pyspark.sql.types import ArrayType, MapType, StructType, UserDefinedType
 from tabseg.functions import csvtext
 from tabseg.sources.parquet import check_no_overlap, write_parquet
 
-# Header tables up to this many files are broadcast to the line table.
-BROADCAST_FILES = 100_000
-
 
 class VectorColumnError(ValueError):
     """CSV cannot hold vector, array, map or struct columns."""
@@ -44,18 +41,22 @@ def ingest_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> tuple[D
     return table, table.count()
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as exactly one CSV file with a header, replacing ``path``.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header each, one per partition, replacing ``path``.
 
-    Rows are computed in parallel upstream; only the final write runs in one
-    task.  Strings lose surrounding spaces and empty strings read back as NULL,
-    as with any Spark CSV output.
+    Strings lose surrounding spaces and empty strings read back as NULL, as
+    with any Spark CSV output.
     """
     for f in df.schema.fields:
         if isinstance(f.dataType, (ArrayType, MapType, StructType, UserDefinedType)):
             raise VectorColumnError(f"column {f.name!r} of type {f.dataType.simpleString()} cannot be written as CSV")
     check_no_overlap(df, path)
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """:func:`write_csv` into exactly one file; the final write then runs in one task."""
+    write_csv(df.repartition(1), path)
 
 
 # ---- uploaded CSV text --------------------------------------------------------------
@@ -71,8 +72,6 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    if headers.count() <= BROADCAST_FILES:
-        headers = F.broadcast(headers)
     return lines.join(headers, "file_name")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabseg.operators.features import FeatureState
 
+
 def run_available(stream: DataFrame, sink_path: str, checkpoint_path: str) -> None:
     """Process everything available now into ``sink_path`` and stop.
 
@@ -37,13 +38,15 @@ def file_stream(
 ) -> DataFrame:
     """Parquet files of ``folder`` matching ``file_glob`` read as a stream.
 
-    The schema is taken from the files present when the stream is defined.
+    The schema is taken from the files present when the stream is defined.  A
+    match may also be a folder, as tables of several files are; its files are
+    then read.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    path = f"{folder}/{{{file_glob}}}"  # in braces, even a plain name is matched like a pattern
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def append_stream(
