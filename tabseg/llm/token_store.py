@@ -3,8 +3,8 @@
 A table of documents becomes one stream of ids in ascending order of document
 id, cut into blocks of a fixed number of ids.  A block is transposed: plane 0
 holds the lowest byte (or bit) of all its ids, the next plane the next, and so
-on.  Planes of high bytes are almost constant and nearly vanish when each plane
-is compressed with zstandard on its own.
+on.  Each plane is compressed with zstandard on its own; the highest ones, which
+hold only zeros when the vocabulary is small, are left out.
 
 A store is a folder with two Parquet tables, so it can live wherever Spark can
 write, and half-written stores are never seen:
@@ -36,19 +36,22 @@ BLOCKS = ("shard int, block int, n_ids int, plane_bits int, planes array<binary>
 
 def to_planes(ids: np.ndarray, plane_bits: int = 8) -> list[bytes]:
     """Compressed planes of 32-bit ids, lowest first; ``plane_bits`` is 8 or 1."""
-    octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    octets = ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)
     if plane_bits == 1:
         octets = np.packbits(np.unpackbits(octets, axis=1, bitorder="little"), axis=0)
+    used = -(-int(ids.max(initial=0)).bit_length() // plane_bits)
     compress = zstandard.ZstdCompressor(level=1).compress
-    return [compress(np.ascontiguousarray(plane).tobytes()) for plane in octets.T]
+    return [compress(plane.tobytes()) for plane in octets.T[:used]]
 
 
 def from_planes(planes: list[bytes], n_ids: int, plane_bits: int = 8) -> np.ndarray:
     expand = zstandard.ZstdDecompressor().decompress
-    octets = np.stack([np.frombuffer(expand(plane), np.uint8) for plane in planes], axis=1)
+    octets = np.zeros((-(-n_ids * plane_bits // 8), 32 // plane_bits), np.uint8)
+    for i, plane in enumerate(planes):
+        octets[:, i] = np.frombuffer(expand(plane), np.uint8)
     if plane_bits == 1:
         octets = np.packbits(np.unpackbits(octets, axis=0, count=n_ids), axis=1, bitorder="little")
-    return np.ascontiguousarray(octets).view("<u4").reshape(-1)
+    return octets.view("<u4").reshape(-1)
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",

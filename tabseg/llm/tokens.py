@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import Any
@@ -17,6 +18,9 @@ from typing import Any
 #: Words each task remembers; further new words are tokenized every time.
 MEMORY_WORDS = 500_000
 
+#: Characters that are split into words at a time.
+_TOGETHER = 1 << 21
+
 #: Characters with Unicode's White_Space property, which tokenizers' \s matches.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Punctuation that always begins a new token after a letter or digit.  The characters
@@ -55,18 +59,29 @@ class WordMemory:
         self._compute = compute
         self._known: dict[str, Any] = {}
 
-    def values(self, texts: list[str | None]) -> list[list]:
-        """For each text the values of its words in order; none for null texts."""
-        words = [_WORD.findall(text) if text else [] for text in texts]
-        new = list(set(chain.from_iterable(words)) - self._known.keys())
+    def values(self, texts: list[str | None]) -> Iterator[Iterator]:
+        """For each text the values of its words in order; none for null texts.
+
+        Each must be used up before the next is taken.  Only a few texts are
+        split into words at a time.
+        """
+        words, size = [], 0
+        for i, text in enumerate(texts, 1):
+            words.append(_WORD.findall(text) if text else [])
+            size += len(text or "")
+            if size >= _TOGETHER or i == len(texts):
+                value = self._lookup(set(chain.from_iterable(words)))
+                yield from (map(value, w) for w in words)
+                words, size = [], 0
+
+    def _lookup(self, words: set[str]) -> Callable[[str], Any]:
         known = self._known
-        if new:
-            fresh = dict(zip(new, self._compute(new)))
-            if len(known) + len(fresh) <= MEMORY_WORDS:
-                known.update(fresh)
-            else:
-                known = _Either(fresh, known)
-        return [list(map(known.__getitem__, w)) for w in words]
+        new = list(words - known.keys())
+        fresh = dict(zip(new, self._compute(new))) if new else {}
+        if len(known) + len(fresh) <= MEMORY_WORDS:
+            known.update(fresh)
+            return known.__getitem__
+        return _Either(fresh, known).__getitem__
 
 
 class _Either(dict):
@@ -82,13 +97,11 @@ class _Either(dict):
 
 def id_memory(content: str) -> WordMemory:
     """A memory of words' token ids, as little-endian unsigned 32-bit integers."""
-    import numpy as np
-
     tokenizer = load_tokenizer(content)
 
     def ids(words: list[str]) -> list[bytes]:
         encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in encoded]
 
     return WordMemory(ids)
 

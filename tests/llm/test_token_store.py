@@ -11,10 +11,11 @@ NAME = "byte_bpe_50k.json"
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("size", [1, 7, 8, 1000])
-def test_planes_round_trip(plane_bits, size):
-    ids = np.random.default_rng(size).integers(0, 2**32, size, dtype=np.uint32)
+@pytest.mark.parametrize("id_bits", [0, 3, 16, 32])
+def test_planes_round_trip(plane_bits, size, id_bits):
+    ids = np.random.default_rng(size).integers(0, 2**id_bits, size, dtype=np.uint32)
     planes = to_planes(ids, plane_bits)
-    assert len(planes) == 32 // plane_bits
+    assert len(planes) <= -(-id_bits // plane_bits)
     assert (from_planes(planes, size, plane_bits) == ids).all()
 
 
