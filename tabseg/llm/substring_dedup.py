@@ -148,15 +148,15 @@ def _runs(repeated: np.ndarray, parts: int, filter_bits: int):
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
 
-        def run() -> pd.DataFrame:
+        def run() -> Iterator[pd.DataFrame]:
             found = pd.concat([w[0] for w in waiting], ignore_index=True)
             right, left = (np.concatenate([w[i] for w in waiting]) for i in (1, 2))
             # Of equal stretches in this run, only those of the first document go on.
             smallest = found.groupby("whole")["id"].transform("min").to_numpy()
             later = found["id"].to_numpy() > smallest
             rows = list(_sorted_run(found[~later], right[~later], left[~later], parts))
-            covered = found.loc[later, ["id", "start", "end"]].sort_values(["id", "start"])
-            return pd.concat([pd.DataFrame(rows, columns=names), _joined(covered)], ignore_index=True)[names]
+            yield pd.DataFrame(rows, columns=names)
+            yield _joined(found.loc[later, ["id", "start", "end"]].sort_values(["id", "start"])).reindex(columns=names)
 
         for ids, data, lengths in _chunks(batches, _HASHED):
             found = anchored_windows(data, lengths)
@@ -175,10 +175,10 @@ def _runs(repeated: np.ndarray, parts: int, filter_bits: int):
             }), right, left))
             size += len(data)
             if size >= _RUN:
-                yield run()
+                yield from run()
                 waiting, size = [], 0
         if size:
-            yield run()
+            yield from run()
 
     names = [field.split()[0] for field in _RUNS.split(", ")]
     return make
