@@ -303,6 +303,11 @@ MANIFEST_SCHEMA = (
 )
 
 
+def _settled(value: float | None) -> float | None:
+    """Twelve digits: sums taken in another order differ only beyond them, so refits agree exactly."""
+    return None if value is None else float(f"{value:.12g}")
+
+
 def fit_feature_state(
     df: DataFrame,
     target: str | None = None,
@@ -325,7 +330,7 @@ def fit_feature_state(
         raise FeatureError("the table has no rows")
     types = {r.name: r.data_type for r in roles}
     numerics = [
-        NumericFeature(name, types[name], moments[name].mean, moments[name].filled_stddev)
+        NumericFeature(name, types[name], _settled(moments[name].mean), _settled(moments[name].filled_stddev))
         for name in num_names
     ]
 

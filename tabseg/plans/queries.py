@@ -50,11 +50,11 @@ FLOWER_MIXTURE_VARIANCES = [[0.12, 0.14, 0.03, 0.01], [0.27, 0.10, 0.22, 0.04],
 PROJECT_TABLES = ["shoppers", "passengers", "flowers", "digits", "run_log", "csv_lines"]
 
 
-def _shopper_fit_rows(df: DataFrame) -> DataFrame:
+def shopper_fit_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("updated_at") < F.timestamp_seconds(F.lit(SHOPPER_FIT_BEFORE)))
 
 
-def _shopper_new_rows(df: DataFrame) -> DataFrame:
+def shopper_new_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("updated_at") >= F.timestamp_seconds(F.lit(SHOPPER_FIT_BEFORE)))
 
 
@@ -270,7 +270,7 @@ def parquet_round_trip_shoppers(spark: SparkSession, base_dir: str) -> DataFrame
 
 def _fit_shopper_state(spark: SparkSession, df: DataFrame, out: str) -> str:
     path = f"{out}/feature_state"
-    fit_feature_state(_shopper_fit_rows(df), SHOPPER_TARGET).save(path)
+    fit_feature_state(shopper_fit_rows(df), SHOPPER_TARGET).save(path)
     return path
 
 
@@ -279,12 +279,12 @@ def score_new_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_table(spark, base_dir, "shoppers")
     path = _fit_shopper_state(spark, df, run_dir(spark, "score_new_shoppers"))
     state = load_feature_state(spark, path)  # the scoring job refits nothing
-    return state.transform(_shopper_new_rows(df), skip_unseen=True).select(SHOPPER_KEY, "features")
+    return state.transform(shopper_new_rows(df), skip_unseen=True).select(SHOPPER_KEY, "features")
 
 
-def _fit_shopper_segments(spark: SparkSession, df: DataFrame, out: str) -> tuple[str, str]:
+def fit_shopper_segments(spark: SparkSession, df: DataFrame, out: str) -> tuple[str, str]:
     """Fit feature state and k-means on older shoppers; save both."""
-    ft = jobs.prepare_features(_shopper_fit_rows(df), SHOPPER_TARGET, out)
+    ft = jobs.prepare_features(shopper_fit_rows(df), SHOPPER_TARGET, out)
     fitted = cluster.fit_clusters(ft.frame, "KMeans", 6, 3, jobs.FEATURES)
     model_path = f"{out}/kmeans_model"
     fitted.model.write().overwrite().save(model_path)
@@ -294,10 +294,10 @@ def _fit_shopper_segments(spark: SparkSession, df: DataFrame, out: str) -> tuple
 def assign_new_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newer shoppers assigned to segments by a saved feature state and k-means model."""
     df = read_table(spark, base_dir, "shoppers")
-    state_path, model_path = _fit_shopper_segments(spark, df, run_dir(spark, "assign_new_shoppers"))
+    state_path, model_path = fit_shopper_segments(spark, df, run_dir(spark, "assign_new_shoppers"))
     state = load_feature_state(spark, state_path)
     fitted = cluster.FittedClusters("KMeans", 6, 3, KMeansModel.load(model_path))
-    feats = state.transform(_shopper_new_rows(df), skip_unseen=True)
+    feats = state.transform(shopper_new_rows(df), skip_unseen=True)
     return fitted.transform(feats).select(SHOPPER_KEY, "features", "prediction")
 
 
@@ -305,7 +305,7 @@ def stream_score_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shopper rows scored as a stream with the saved state and model, exactly once."""
     df = read_table(spark, base_dir, "shoppers")
     out = run_dir(spark, "stream_score_shoppers")
-    state_path, model_path = _fit_shopper_segments(spark, df, out)
+    state_path, model_path = fit_shopper_segments(spark, df, out)
     return streams.score_stream(
         spark,
         base_dir,

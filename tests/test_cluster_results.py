@@ -112,7 +112,7 @@ def test_streams_read_tables_of_several_files(spark, sf001, tmp_dir):
 
 
 def test_date_bound_reaches_the_scan(spark, sf001):
-    rows = q._shopper_new_rows(read_table(spark, sf001, "shoppers"))
+    rows = q.shopper_new_rows(read_table(spark, sf001, "shoppers"))
     assert "GreaterThanOrEqual(updated_at" in rows._jdf.queryExecution().toString()
 
 
