@@ -48,6 +48,14 @@ def test_inferred_types(spark):
     assert ("dirty.csv", "a") in got and ("dirty.csv", "b.c") in got and ("dirty.csv", "d e") in got
 
 
+def test_dates_among_timestamps_are_timestamps(spark, tmp_dir):
+    rows = [("m.csv", 1, "t"), ("m.csv", 2, "2020-01-01"), ("m.csv", 3, "2020-01-02 03:04:05")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    assert csv_io.infer_uploaded_schema(lines).first()["data_type"] == "timestamp"
+    table = csv_io.typed_rows(lines, csv_io.UploadedFile("m.csv", ["t"], ["timestamp"]))
+    assert sorted(str(r["t"]) for r in table.collect()) == ["2020-01-01 00:00:00", "2020-01-02 03:04:05"]
+
+
 def test_malformed_lines(spark):
     got = {(r["file_name"], r["line_no"]): r["reason"] for r in csv_io.malformed_lines(lines_frame(spark)).collect()}
     assert got == {
