@@ -97,19 +97,22 @@ def fit_clusters(
     max_iter: int | None = None,
     tol: float | None = None,
     partitions: int | None = None,
+    layout: list[str] | None = None,
 ) -> FittedClusters:
     """Fit k-means or a Gaussian mixture to ``df[features_col]``.
 
     ``partitions`` sets how finely the rows are split for the fit.  Large tables
     need more than the default; the same number gives the same clusters anywhere.
+    They are split by the columns of ``layout``, or else by their features.  Source
+    columns are best: features can differ in the last digit from one fit to the next.
     """
     if algorithm == "GMM":
         fit = fit_mixture(df, k, seed, features_col, max_iter or 100, 0.01 if tol is None else tol,
-                          partitions=partitions or FIT_PARTITIONS)
+                          partitions=partitions or FIT_PARTITIONS, layout=layout)
         return FittedClusters(algorithm, k, seed, fit)
     if algorithm != "KMeans":
         raise ParameterError(f"unknown algorithm {algorithm!r}")
-    data = by_value(df.select(features_col), features_col, partitions or KMEANS_PARTITIONS)
+    data = by_value(df, layout or [features_col], partitions or KMEANS_PARTITIONS)
     data = with_vector(data, features_col).select(VECTOR_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = kmeans_estimator(k, seed, max_iter, tol).fit(data)
@@ -119,15 +122,17 @@ def fit_clusters(
 
 
 def fit_best_of_seeds(
-    df: DataFrame, k: int, seeds: list[int], features_col: str = "features"
+    df: DataFrame, k: int, seeds: list[int], features_col: str = "features", partitions: int | None = None,
+    layout: list[str] | None = None,
 ) -> tuple[FittedClusters, list[tuple[int, float]]]:
     """Fit one mixture per seed on a single persisted copy; keep the best log-likelihood.
 
     Ties go to the earlier seed in ``seeds``.
     """
-    data = df.select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(*dict.fromkeys([features_col, *(layout or [])])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [FittedClusters("GMM", k, seed, fit_mixture(data, k, seed, features_col)) for seed in seeds]
+        fits = [FittedClusters("GMM", k, seed, fit_mixture(data, k, seed, features_col, partitions=partitions or FIT_PARTITIONS, layout=layout))
+                for seed in seeds]
     finally:
         data.unpersist()
     scores = [(f.seed, f.log_likelihood) for f in fits]

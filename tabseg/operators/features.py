@@ -36,6 +36,7 @@ from tabseg.operators.roles import (
     CATEGORICAL,
     IGNORED,
     NUMERIC,
+    NUMERIC_TYPES,
     TARGET,
     ColumnRole,
     column_roles,
@@ -303,17 +304,14 @@ MANIFEST_SCHEMA = (
 )
 
 
-def _settled(value: float | None) -> float | None:
-    """Twelve digits: sums taken in another order differ only beyond them, so refits agree exactly."""
-    return None if value is None else float(f"{value:.12g}")
-
-
 def fit_feature_state(
     df: DataFrame,
     target: str | None = None,
     max_ratio: float = profile.DEFAULT_MAX_RATIO,
     fill_value: str = FILL_VALUE,
     max_levels: int | None = None,
+    numeric_types: tuple[str, ...] = NUMERIC_TYPES,
+    keys: tuple[str, ...] = (),
 ) -> FeatureState:
     """Fit means, deviations, cardinality decisions and level ranks on ``df``.
 
@@ -322,7 +320,7 @@ def fit_feature_state(
     """
     if target is not None and target not in df.columns:
         raise FeatureError(f"no such target: {target!r}")
-    roles = column_roles(df.schema, target)
+    roles = column_roles(df.schema, target, numeric_types, keys)
     num_names = numeric_columns(roles)
     cat_names = categorical_columns(roles)
     n_rows, moments = profile.numeric_moments(df, num_names)
@@ -330,7 +328,7 @@ def fit_feature_state(
         raise FeatureError("the table has no rows")
     types = {r.name: r.data_type for r in roles}
     numerics = [
-        NumericFeature(name, types[name], _settled(moments[name].mean), _settled(moments[name].filled_stddev))
+        NumericFeature(name, types[name], moments[name].mean, moments[name].filled_stddev)
         for name in num_names
     ]
 

@@ -26,10 +26,11 @@ def stable_layout(df: DataFrame, key: str, partitions: int = 10, part_col: str |
     return out
 
 
-def by_value(df: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Lay rows out by the value of ``column`` alone: the same rows always lie alike.
+def by_value(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
+    """Lay rows out by the values of ``columns`` alone: the same rows always lie alike.
 
     Neither the order of the rows, nor the files they come from, nor the
     cluster's size makes a difference to a fit on the result.
     """
-    return df.repartition(partitions, qcol(column)).sortWithinPartitions(qcol(column))
+    place = F.xxhash64(*map(qcol, columns))
+    return df.repartition(partitions, place).sortWithinPartitions(place)

@@ -231,14 +231,16 @@ def fit_mixture(
     tol: float = 0.01,
     ridge: float = RIDGE,
     partitions: int = FIT_PARTITIONS,
+    layout: list[str] | None = None,
 ) -> GaussianMixtureFit:
     """Fit a ``k``-component full-covariance Gaussian mixture by EM.
 
-    Rows are laid out by their values in ``partitions`` partitions, so the fit
-    does not depend on how the table is stored or on the number of cores.
+    Rows are laid out by their values in the columns of ``layout``, or else by
+    their features, in ``partitions`` partitions.  So the fit does not depend on
+    how the table is stored or on the number of cores.
     """
     spark = df.sparkSession
-    data = by_value(df.select(features_col), features_col, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    data = by_value(df, layout or [features_col], partitions).select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         km = KMeans(k=k, seed=seed, featuresCol="__v").fit(data.select(array_to_vector(features_col).alias("__v")))
         centres = np.array([np.asarray(c) for c in km.clusterCenters()])

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -35,24 +35,26 @@ class ColumnRole:
     role_order: int | None  # 0-based order within numeric / categorical
 
 
-def _numeric_rank(dt: DataType) -> int | None:
-    if isinstance(dt, DoubleType):
-        return 0
-    if isinstance(dt, IntegerType):
-        return 1
-    return None
+#: Types whose columns are numeric features, in the order of the feature vector.
+NUMERIC_TYPES = ("double", "int")
 
 
-def column_roles(schema: StructType, target: str | None) -> list[ColumnRole]:
-    """Classify every column of ``schema``; the result is in schema order."""
+def column_roles(
+    schema: StructType, target: str | None, numeric_types: tuple[str, ...] = NUMERIC_TYPES, keys: tuple[str, ...] = ()
+) -> list[ColumnRole]:
+    """Classify every column of ``schema``; the result is in schema order.
+
+    ``keys`` identify rows and are no features.
+    """
     numeric = [
-        (rank, pos, f.name)
+        (numeric_types.index(kind), pos, f.name)
         for pos, f in enumerate(schema.fields)
-        if f.name != target and (rank := _numeric_rank(f.dataType)) is not None
+        if f.name != target and f.name not in keys and (kind := f.dataType.simpleString()) in numeric_types
     ]
     numeric_order = {name: i for i, (_, _, name) in enumerate(sorted(numeric))}
     categorical = [
-        f.name for f in schema.fields if f.name != target and isinstance(f.dataType, StringType)
+        f.name for f in schema.fields
+        if f.name != target and f.name not in keys and isinstance(f.dataType, StringType)
     ]
     categorical_order = {name: i for i, name in enumerate(categorical)}
 

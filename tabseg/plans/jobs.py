@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabseg.functions.missing import filled_level, qcol
 from tabseg.operators import cluster
 from tabseg.operators.features import FeatureError, FeatureState, fit_feature_state, load_feature_state
-from tabseg.operators.roles import CATEGORICAL, NUMERIC, TARGET
+from tabseg.operators.roles import CATEGORICAL, NUMERIC, NUMERIC_TYPES, TARGET
 from tabseg.sources.csv import write_csv, write_single_csv
 from tabseg.sources.parquet import write_parquet
 
@@ -65,6 +65,8 @@ def prepare_features(
     out_dir: str,
     max_ratio: float = 0.15,
     max_levels: int | None = None,
+    numeric_types: tuple[str, ...] = NUMERIC_TYPES,
+    keys: tuple[str, ...] = (),
 ) -> FeatureTable:
     """Fit the feature state on ``df``, then write the feature table and its manifest.
 
@@ -72,7 +74,9 @@ def prepare_features(
     with dots or names such as ``features`` cannot clash) and adds the
     ``features`` vector as ``array<double>``.
     """
-    state = fit_feature_state(df, target, max_ratio=max_ratio, max_levels=max_levels)
+    state = fit_feature_state(
+        df, target, max_ratio=max_ratio, max_levels=max_levels, numeric_types=numeric_types, keys=tuple(keys)
+    )
     if state.width == 0:
         raise FeatureError("no usable column: no numeric or kept categorical feature remains")
     state_path, table_path = f"{out_dir}/feature_state", f"{out_dir}/feature_table"
@@ -143,15 +147,21 @@ def cluster_feature_table(
     out_dir: str | None,
     partitions: int | None = None,
     one_file: bool = True,
+    restarts: int = 1,
 ) -> tuple[DataFrame, cluster.FittedClusters]:
     """Fit, assign, check for a collapsed mixture, project and export as CSV.
 
     With an ``out_dir``, rows are scored once: the scored table is written there,
     and the check, the export and the result read it.  The export is one file
-    unless ``one_file`` is false.
+    unless ``one_file`` is false.  Of a mixture's ``restarts``, with consecutive
+    seeds, the one with the best log-likelihood counts.
     """
     cluster.check_parameters(algorithm, k, None, [])
-    fitted = cluster.fit_clusters(ft.frame, algorithm, k, seed, FEATURES, partitions=partitions)
+    layout = list(ft.source_names.values())
+    if algorithm == "GMM" and restarts > 1:
+        fitted, _ = cluster.fit_best_of_seeds(ft.frame, k, [*range(seed, seed + restarts)], FEATURES, partitions, layout)
+    else:
+        fitted = cluster.fit_clusters(ft.frame, algorithm, k, seed, FEATURES, partitions=partitions, layout=layout)
     # Score only the columns the result needs (mixtures score in Python workers).
     wanted = set(keys) | {r.name for r in ft.state.roles if r.role in (NUMERIC, CATEGORICAL, TARGET)}
     narrow = ft.frame.select(*[ft.source_names[n] for n in ft.source_names if n in wanted], FEATURES)
@@ -180,18 +190,21 @@ def cluster_table(
     max_levels: int | None = None,
     partitions: int | None = None,
     one_file: bool = True,
+    restarts: int = 1,
+    numeric_types: tuple[str, ...] = NUMERIC_TYPES,
 ) -> DataFrame:
     """Cluster the rows of ``df`` end to end and export them with their cluster.
 
     ``max_levels`` stops the job before it indexes a column with more levels.
     Large tables need more ``partitions`` for the fit than the default, and an
-    export in several files (``one_file=False``).
+    export in several files (``one_file=False``).  Columns of ``numeric_types``
+    are numeric features, but for the keys.
 
     Parameters are checked before any job starts.  Returns the keys, the
     numerics with their original values as double, every categorical
     candidate with NULL filled, the target and ``prediction``.
     """
     cluster.check_parameters(algorithm, k, target, df.columns)
-    ft = prepare_features(df, target, out_dir, max_ratio=max_ratio, max_levels=max_levels)
-    result, _ = cluster_feature_table(ft, algorithm, k, seed, list(keys), out_dir, partitions, one_file)
+    ft = prepare_features(df, target, out_dir, max_ratio, max_levels, numeric_types, tuple(keys))
+    result, _ = cluster_feature_table(ft, algorithm, k, seed, list(keys), out_dir, partitions, one_file, restarts)
     return result

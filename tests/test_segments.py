@@ -19,6 +19,15 @@ def test_customers(spark, sf001):
     assert all(source[r["c_custkey"]]["c_acctbal"] == r["c_acctbal"] for r in rows)
 
 
+def test_documents(spark, sf001):
+    out = segments.segment_documents_gmm(spark, sf001)
+    assert out.columns == ["doc_id", "n_chars", "text", "lang", "source", "prediction"]
+    source = {r["doc_id"]: r for r in read_table(spark, sf001, "documents").collect()}
+    rows = out.collect()
+    assert {(r["doc_id"], r["n_chars"], r["text"]) for r in rows} == {(i, float(r["n_chars"]), r["text"]) for i, r in source.items()}
+    assert {r["prediction"] for r in rows} <= set(range(10))
+
+
 def test_new_passengers(spark, sf001):
     rows = segments.assign_new_passengers_gmm(spark, sf001).collect()
     kept = [r["passenger_id"] for r in q.skip_unseen_levels_passengers(spark, sf001).collect()]
