@@ -14,7 +14,7 @@ from tabseg.llm.language import fit_language_models, identified_language
 from tabseg.llm.mixing import in_mixed_order
 from tabseg.llm.near_dedup import drop_near_duplicates
 from tabseg.llm.packing import pack_documents
-from tabseg.llm.stage import staged
+from tabseg.llm.stage import ship_package, staged
 from tabseg.llm.tokens import tokenizer_file
 
 
@@ -54,6 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -12,12 +12,18 @@ from tabseg.llm import (
     exact_dedup, language, mixing, near_dedup, packing, secrets,
     substring_dedup, token_count, token_store, vector_search,
 )
+from tabseg.llm.stage import ship_package
 from tabseg.llm.tokens import tokenizer_file
 from tabseg.session import run_dir
 
 
+def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
+    return spark.read.parquet(f"{base_dir}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir}/documents.parquet")
+    return _table(spark, base_dir, "documents")
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +92,7 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def most_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten vectors with the highest inner products for every hundredth one."""
-    embeddings = spark.read.parquet(f"{base_dir}/embeddings.parquet")
+    embeddings = _table(spark, base_dir, "embeddings")
     return vector_search.top_inner_products(embeddings, F.col("vec_id") % 100 == 0)
 
 

@@ -7,11 +7,30 @@ tasks it was running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import shutil
+import tempfile
+from functools import lru_cache
+from pathlib import Path
 
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+import tabseg
 from tabseg.session import run_dir
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this library along with the session's jobs, so executors need not have it installed."""
+    _ship(spark.sparkContext)
+
+
+@lru_cache(maxsize=1)
+def _ship(context: SparkContext) -> None:
+    package = Path(tabseg.__file__).parent
+    name = f"{tempfile.mkdtemp(prefix='tabseg-')}/tabseg"
+    context.addPyFile(shutil.make_archive(name, "zip", package.parent, package.name))
+
+
 def staged(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back."""
     spark = df.sparkSession
