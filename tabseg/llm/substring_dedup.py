@@ -21,11 +21,11 @@ from math import ceil, log2
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabseg.llm.hashing import Substrings
-from tabseg.llm.stage import staged
 from tabseg.llm.suffix_runs import merge_runs, read_run, shared_prefixes
 
 LENGTH = 50
@@ -33,7 +33,7 @@ GRAM = 24
 _LEFT = LENGTH - GRAM  # most bytes of a window before its anchor
 FILTER_BITS = 27
 #: Text that is hashed at a time, that makes one sorted run, and whose runs one task merges.
-_HASHED, _RUN, _MERGED = 1 << 20, 1 << 24, 1 << 24
+_HASHED, _RUN, _MERGED = 1 << 19, 1 << 23, 1 << 23
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,7 +98,7 @@ def _repeated_anchors(texts: DataFrame, part_bits: int, filter_bits: int) -> np.
         for _, data, lengths in _chunks(batches, _HASHED):
             waiting.append(anchored_windows(data, lengths)["key"].to_numpy())
             size += len(waiting[-1])
-            if size >= 1 << 21:
+            if size >= 1 << 20:
                 yield parts()
                 waiting, size = [], 0
         if size:
@@ -119,7 +119,7 @@ def _repeated_anchors(texts: DataFrame, part_bits: int, filter_bits: int) -> np.
 
 
 _RUNS = ("part int, shared binary, lengths binary, rest binary, left binary, lefts binary, documents binary, firsts binary, "
-         "id long, start long, end long")
+         "covered binary")
 
 
 def _sorted_run(found: pd.DataFrame, right: np.ndarray, left: np.ndarray, parts: int) -> Iterator[dict]:
@@ -129,6 +129,7 @@ def _sorted_run(found: pd.DataFrame, right: np.ndarray, left: np.ndarray, parts:
     words = np.pad(right, ((0, 0), (0, -right.shape[1] % 8))).view(">u8")
     order = np.lexsort([lengths, *words.T[::-1], part])
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    compress = zstandard.ZstdCompressor(level=1).compress
     for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
         if low < high:
             own = order[low:high]
@@ -136,27 +137,30 @@ def _sorted_run(found: pd.DataFrame, right: np.ndarray, left: np.ndarray, parts:
             shared = shared_prefixes(strings, length)
             column = np.arange(strings.shape[1])
             before = np.arange(left.shape[1]) >= left.shape[1] - lefts[own, None]
-            yield {
-                "part": number, "shared": shared.astype(np.uint8).tobytes(), "lengths": length.astype(np.uint8).tobytes(),
-                "rest": strings[(column >= shared[:, None]) & (column < length[:, None])].tobytes(),
-                "left": left[own][before].tobytes(), "lefts": lefts[own].astype(np.uint8).tobytes(),
-                "documents": found["id"].to_numpy()[own].tobytes(), "firsts": found["start"].to_numpy()[own].tobytes(),
+            columns = {
+                "shared": shared.astype(np.uint8), "lengths": length.astype(np.uint8),
+                "rest": strings[(column >= shared[:, None]) & (column < length[:, None])],
+                "left": left[own][before], "lefts": lefts[own].astype(np.uint8),
+                "documents": found["id"].to_numpy()[own], "firsts": found["start"].to_numpy()[own],
             }
+            yield {"part": number} | {name: compress(values.tobytes()) for name, values in columns.items()}
 
 
 def _runs(repeated: np.ndarray, parts: int, filter_bits: int):
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
 
-        def run() -> Iterator[pd.DataFrame]:
+        def run() -> pd.DataFrame:
             found = pd.concat([w[0] for w in waiting], ignore_index=True)
             right, left = (np.concatenate([w[i] for w in waiting]) for i in (1, 2))
             # Of equal stretches in this run, only those of the first document go on.
             smallest = found.groupby("whole")["id"].transform("min").to_numpy()
             later = found["id"].to_numpy() > smallest
             rows = list(_sorted_run(found[~later], right[~later], left[~later], parts))
-            yield pd.DataFrame(rows, columns=names)
-            yield _joined(found.loc[later, ["id", "start", "end"]].sort_values(["id", "start"])).reindex(columns=names)
+            covered = _joined(found.loc[later, ["id", "start", "end"]].sort_values(["id", "start"]))
+            if len(covered):  # nothing to compare any more; these go along with any part
+                rows.append({"part": int(covered["id"].iloc[0]) % parts, "covered": covered.to_numpy(np.int64).tobytes()})
+            return pd.DataFrame(rows, columns=names)
 
         for ids, data, lengths in _chunks(batches, _HASHED):
             found = anchored_windows(data, lengths)
@@ -175,10 +179,10 @@ def _runs(repeated: np.ndarray, parts: int, filter_bits: int):
             }), right, left))
             size += len(data)
             if size >= _RUN:
-                yield from run()
+                yield run()
                 waiting, size = [], 0
         if size:
-            yield from run()
+            yield run()
 
     names = [field.split()[0] for field in _RUNS.split(", ")]
     return make
@@ -189,7 +193,7 @@ def _joined(covered: pd.DataFrame) -> pd.DataFrame:
     same = covered["id"].eq(covered["id"].shift())
     until = covered.groupby("id")["end"].cummax()
     new = ~(same & (covered["start"] <= until.shift()))
-    return covered.groupby(new.cumsum()).agg(id=("id", "first"), start=("start", "first"), end=("end", "max")).astype("Int64")
+    return covered.groupby(new.cumsum()).agg(id=("id", "first"), start=("start", "first"), end=("end", "max"))
 
 
 def _repeated_windows(texts: list[bytes], lefts: list[int], ids: list[int], starts: list[int]) -> pd.DataFrame:
@@ -214,16 +218,26 @@ def _repeated_windows(texts: list[bytes], lefts: list[int], ids: list[int], star
     return pd.DataFrame({"id": owner[begins], "start": base[begins], "end": base[ends] + LENGTH})
 
 
+def _slices(data: bytes, lengths: bytes) -> Iterator[bytes]:
+    at = 0
+    for length in lengths:
+        yield data[at:at + length]
+        at += length
+
+
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
-    """Merge the runs of one part, and compare windows wherever suffixes have the same anchor."""
-    contexts, places = [], []
-    for row in group.itertuples():
-        lefts = np.frombuffer(row.lefts, np.uint8)
-        cuts = np.concatenate([[0], np.cumsum(lefts, dtype=np.int64)]).tolist()
-        contexts.append([row.left[a:b] for a, b in zip(cuts, cuts[1:])])
-        places.append(zip(contexts[-1], np.frombuffer(row.documents, np.int64).tolist(), np.frombuffer(row.firsts, np.int64).tolist()))
-    runs = [read_run(row.shared, row.lengths, row.rest) for row in group.itertuples()]
-    out, alike, ready, size = [], [], [], 0
+    """Merge the runs of one part, and compare windows wherever suffixes have the same anchor.
+
+    Returns the stretches to remove: those found here, and those that their task had found before.
+    """
+    done = group["covered"].notna()
+    covered = np.frombuffer(b"".join(group.loc[done, "covered"]), np.int64).reshape(-1, 3)
+    runs, places, expand = [], [], zstandard.ZstdDecompressor().decompress
+    for row in group.loc[~done, ["shared", "lengths", "rest", "left", "lefts", "documents", "firsts"]].itertuples(index=False):
+        shared, lengths, rest, left, lefts, documents, firsts = map(expand, row)
+        places.append(zip(_slices(left, lefts), np.frombuffer(documents, np.int64), np.frombuffer(firsts, np.int64)))
+        runs.append(read_run(shared, lengths, rest))
+    out, alike, ready, size = [pd.DataFrame(covered, columns=["id", "start", "end"])], [], [], 0
     for run, shared, suffix in merge_runs(runs):
         left, key, start = next(places[run])
         if shared < GRAM:  # another anchor begins
@@ -240,7 +254,7 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
         ready += alike
     if ready:
         out.append(_repeated_windows(*map(list, zip(*ready))))
-    return pd.concat(out) if out else pd.DataFrame({"id": [], "start": [], "end": []}, dtype="int64")
+    return pd.concat(out)
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -272,9 +286,8 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
     part_bits = min(max(6, ceil(log2(size / (1 << 24) + 1))), filter_bits - 3)
     repeated = _repeated_anchors(texts, part_bits, filter_bits)
     parts = size // _MERGED + 1
-    runs = staged(texts.mapInPandas(_runs(repeated, parts, filter_bits), _RUNS), "suffix-runs")
-    merged = runs.where("part IS NOT NULL").groupBy("part").applyInPandas(_merge, "id long, start long, end long")
-    covered = runs.where("part IS NULL").select("id", "start", "end").unionByName(merged)
+    runs = texts.mapInPandas(_runs(repeated, parts, filter_bits), _RUNS)
+    covered = runs.groupBy("part").applyInPandas(_merge, "id long, start long, end long")
     spans = covered.groupBy("id").agg(F.array_sort(F.collect_list(F.array("start", "end"))).alias("spans"))
     without = F.pandas_udf(_without, "kept binary, n_spans long")
     cut = every.join(spans, "id", "left").select(
