@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tabseg.llm.stage import staged
+
 ORDER = 4
 #: Labelled texts of each language that a model is fitted to, at most.
 SAMPLE_TEXTS = 1000
@@ -183,19 +185,24 @@ def _limits(models: LanguageModels, texts: pd.DataFrame) -> np.ndarray:
     return limits
 
 
+def _ranked(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.withColumn("rank", F.row_number().over(W.partitionBy("language").orderBy(*order)))
+
+
 def fit_language_models(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
                         order: int = ORDER, sample_texts: int = SAMPLE_TEXTS) -> LanguageModels:
-    """Fit one model per language to at most ``sample_texts`` whole texts each.
+    """Fit one model per language to at most ``sample_texts`` different whole texts each.
 
     The sample has the texts with the smallest hashes, so it does not depend on
-    the order of rows.  Rows without text or language are left out; without any
-    labelled row the models know no language.
+    the order of rows, and copies of a text count once.  Rows without text or
+    language are left out; without any labelled row the models know no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language"))
     rows = rows.where("text IS NOT NULL AND language IS NOT NULL").withColumn("place", F.xxhash64("text"))
-    sample = rows.withColumn("rank", F.row_number().over(W.partitionBy("language").orderBy("place", "text"))).where(
-        F.col("rank") <= sample_texts
-    )
+    # Hashes are ranked first, so only the texts of the sample are shuffled.
+    smallest = _ranked(rows.select("language", "place").distinct(), "place").where(F.col("rank") <= sample_texts)
+    texts = rows.join(F.broadcast(smallest.drop("rank")), ["language", "place"], "left_semi").distinct()
+    sample = staged(_ranked(texts, "place", "text").where(F.col("rank") <= sample_texts), "language-sample")
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         seen = group.loc[group["rank"] % 10 != 0, "text"].tolist()

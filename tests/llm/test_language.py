@@ -47,6 +47,16 @@ def test_held_out_accuracy(spark, sf01):
     assert held_out[0] > 0.97 and held_out[1] > 0.99
 
 
+def test_copies_count_once_in_the_sample(spark):
+    texts = [f"{a}{b} went along" for a in "abcdefgh" for b in "abcde"]
+    schema = "text string, lang string"
+    once = spark.createDataFrame([(t, "en") for t in texts], schema)
+    copied = spark.createDataFrame([(t, "en") for i, t in enumerate(texts) for _ in range(1 + i % 7 * 10)], schema)
+    want, got = (fit_language_models(docs, sample_texts=30) for docs in (once, copied))
+    assert [x.tolist() for x in got.grams] == [x.tolist() for x in want.grams]
+    assert got.limits.tolist() == want.limits.tolist()
+
+
 def test_odd_texts(spark, sf001):
     models = fit_language_models(spark.read.parquet(f"{sf001}/documents.parquet"))
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(ODD)], "doc_id long, text string, score double")
