@@ -1,74 +1,83 @@
 """Interleaving of sources so that every stretch of the corpus holds their target weights.
 
-Each source is cut into blocks of about equal text.  In a periodic schedule with
-one block per slot, block k of a source with weight w is released at slot
-floor(k / w) and due at slot ceil((k + 1) / w).  In every slot the released block
-with the earliest deadline goes out, so at any time each source is less than one
-block away from its share (Pfair scheduling).
-
-One period, whose length does not depend on the corpus, is scheduled in a fold
-over its slots; every block then finds its slot with a join.
+Each source is cut into blocks of about equal text.  In a schedule with one block
+per slot, block k of a source with weight w is released at slot floor(k / w) and
+due at slot ceil((k + 1) / w).  In every slot the released block with the earliest
+deadline goes out, so at any time each source is less than one block away from its
+share (Pfair scheduling).
+
+The schedule takes one short step per block and is written in parts, so memory
+does not grow with the corpus; every document then finds its slot with a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import batched
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tabseg.llm.stage import staged
+from tabseg.session import run_dir
 
-#: Slots that the weights are rounded to; also the most sources there can be.
-PERIOD_SLOTS = 1000
+#: The most sources there can be.
+MOST_SOURCES = 1000
 BLOCK_CHARACTERS = 1 << 18
 #: Documents that are put in order together.
 _ORDERED_TOGETHER = 100_000
+_SLOTS_WRITTEN_TOGETHER = 1 << 20
+#: Quotients this close to a whole number, in proportion, are that number.
+_CLOSE = 1e-13
+_NEVER = 2.0**62
 
 
-def earliest_deadline_schedule(weights: DataFrame, slots: int = PERIOD_SLOTS) -> DataFrame:
-    """One period for sources and their weights (source, weight).
+def earliest_deadline_schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int, bool]]:
+    """Give every block of every source a slot, in order of slots.
 
-    Returns a row per slot: source, k (the source's blocks before this one in the
-    period), slot, release, deadline, share (slots of the source) and period
-    (slots in all).  Every source gets a slot at least.
+    Yields source (its place in ``weights``), block, slot, release, deadline and
+    in_mix, which is true until the turn of a source that has no block left.
+    From then on the other sources go on without gaps.
     """
-    total = F.sum("weight").over(W.partitionBy())
-    shares = weights.select("source", F.greatest(F.lit(1), F.round(F.col("weight") / total * slots)).cast("long").alias("share"))
-    gathered = shares.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("sources"), F.sum("share").alias("period"))
-    period, sources = F.col("period"), F.col("sources")
-
-    def release(k, share):
-        return F.floor(k * period / share)
-
-    def deadline(k, share):
-        return F.ceil((k + 1) * period / share)
-
-    def fill(state, slot):
-        ready = F.transform(sources, lambda s, i: F.when(
-            (F.get(state["done"], i) < s["share"]) & (release(F.get(state["done"], i), s["share"]) <= slot),
-            F.struct(deadline(F.get(state["done"], i), s["share"]).alias("deadline"), i.alias("i"), F.get(state["done"], i).alias("k")),
-        ))
-        return F.struct(state["done"].alias("done"), state["order"].alias("order"), F.array_min(ready).alias("next"))
-
-    def advance(state):
-        done = F.transform(state["done"], lambda n, i: F.when(i == state["next"]["i"], n + 1).otherwise(n))
-        return F.struct(done.alias("done"), F.concat(state["order"], F.array(state["next"])).alias("order"))
-
-    none = F.array().cast("array<struct<deadline: bigint, i: int, k: bigint>>")
-    start = F.struct(F.transform(sources, lambda s: F.lit(0).cast("long")).alias("done"), none.alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, lambda state, slot: advance(fill(state, slot)),
-                        lambda state: state["order"])
-    source = F.get(sources, F.col("turn.i"))
-    return gathered.where("period > 0").select("sources", "period", F.posexplode(order).alias("slot", "turn")).select(
-        source["source"].alias("source"), F.col("turn.k").alias("k"), F.col("slot").cast("long").alias("slot"),
-        release(F.col("turn.k"), source["share"]).alias("release"), F.col("turn.deadline").alias("deadline"),
-        source["share"].alias("share"), "period",
-    )
+    total = sum(weights) or 1.0
+
+    def turn(i: int, k: int) -> tuple[int, int, int, int]:
+        step = total / max(weights[i], total / _NEVER)
+        return int(min(k * step * (1 + _CLOSE), _NEVER)), ceil(min((k + 1) * step * (1 - _CLOSE), _NEVER)), i, k
+
+    waiting, ready, slot, in_mix = [turn(i, 0) for i in range(len(weights))], [], 0, True
+    heapify(waiting)
+    while waiting or ready:
+        while waiting and (waiting[0][0] <= slot or not ready):
+            release, deadline, i, k = heappop(waiting)
+            heappush(ready, (deadline, i, k, release))
+        deadline, i, k, release = heappop(ready)
+        if k == blocks[i]:
+            in_mix = False
+            continue
+        yield i, k, slot, release, deadline, in_mix
+        heappush(waiting, turn(i, k + 1))
+        slot += 1
+
+
+def _written_schedule(spark: SparkSession, names: list[str], weights: list[float], blocks: list[int]) -> DataFrame:
+    path, schema = run_dir(spark, "schedule"), "source string, block long, slot long, release long, deadline long, in_mix boolean"
+    spark.createDataFrame([], schema).write.parquet(path)
+    for part in batched(earliest_deadline_schedule(weights, blocks), _SLOTS_WRITTEN_TOGETHER):
+        source, *rest = zip(*part)
+        columns = [pa.array([names[i] for i in source], pa.string()), *map(pa.array, rest)]
+        table = pa.table(columns, ["source", "block", "slot", "release", "deadline", "in_mix"])
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 1.0,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                block_characters: int = BLOCK_CHARACTERS, slots: int = PERIOD_SLOTS) -> DataFrame:
+                block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """Give every document its place in a mixture with the target ``weights``.
 
     Sources that ``weights`` does not name, or all without it, get their share of
@@ -85,46 +94,38 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
         F.greatest(F.length(F.coalesce(F.col(text_col), F.lit(""))), F.lit(1)).cast("long").alias("size"),
     ), "source-sizes")
     totals = staged(rows.groupBy("source").agg(F.sum("size").alias("total"), F.count("*").alias("n")), "source-totals")
-    if (found := totals.count()) > slots:
-        raise ValueError(f"{found} sources need more than {slots} slots")
-    share = F.pow(F.col("total") / F.sum("total").over(W.partitionBy()), F.lit(temperature))
-    for name, weight in (weights or {}).items():
-        share = F.when(F.col("source") == name, F.lit(float(weight))).otherwise(share)
-    # The period has a fixed number of slots, so it can always be broadcast.
-    period = F.broadcast(staged(earliest_deadline_schedule(totals.select("source", share.alias("weight")), slots), "schedule"))
+    if (found := totals.count()) > MOST_SOURCES:
+        raise ValueError(f"{found} sources are more than {MOST_SOURCES}")
+    sources = sorted(totals.collect())
+    text = sum(r["total"] for r in sources)
+    given = weights or {}
 
     # A source's documents are ordered by hash.  Each range of hashes is ordered on its own
     # and moved on by what lies before it, so no task has to order a whole source.
     ranges = F.ceil(F.col("n") / _ORDERED_TOGETHER)
     dealt = rows.join(F.broadcast(totals), "source").withColumn("hash", F.xxhash64("id")).withColumn("part", F.pmod("hash", ranges))
-    part, before = ["source", "part"], lambda w: w.rowsBetween(W.unboundedPreceding, -1)
-    base = dealt.groupBy(part).agg(F.sum("size").alias("size")).select(
-        *part, F.coalesce(F.sum("size").over(before(W.partitionBy("source").orderBy("part"))), F.lit(0)).alias("base")
-    )
-    ahead = F.coalesce(F.sum("size").over(before(W.partitionBy(part).orderBy("hash", "id"))), F.lit(0))
-    placed = dealt.withColumn("ahead", ahead).join(base, part).withColumn("ahead", F.col("ahead") + F.col("base"))
+    placed = _with_text_ahead(dealt, "source", "hash", "id")
     # A document belongs to the block in which it begins.
     blocks = placed.select("id", "source", F.floor(F.col("ahead") / block_characters).alias("block"),
                            (F.col("ahead") % block_characters).alias("place"))
-    located = _in_period(blocks, period)
-    used_up = totals.select("source", F.ceil(F.col("total") / block_characters).alias("block"))
-    end = _in_period(used_up, period).agg(F.min("slot")).first()[0]
-    return located.select(
-        F.col("id").alias(id_col), "source", "block", "release", "deadline", "slot", "place",
-        (F.col("slot") < F.lit(end)).alias("in_mix"),
+    schedule = _written_schedule(
+        docs.sparkSession, [r["source"] for r in sources],
+        [float(given.get(r["source"], (r["total"] / text) ** temperature)) for r in sources],
+        [-(-r["total"] // block_characters) for r in sources],
+    )
+    return blocks.join(schedule, ["source", "block"]).select(
+        F.col("id").alias(id_col), "source", "block", "release", "deadline", "slot", "place", "in_mix"
     )
 
 
-def _in_period(blocks: DataFrame, period: DataFrame) -> DataFrame:
-    """Add slot, release and deadline to blocks (source, block)."""
-    shares = F.broadcast(period.where("k = 0").select("source", "share"))
-    turns = blocks.join(shares, "source").withColumn("k", F.col("block") % F.col("share")).withColumn(
-        "round", F.floor(F.col("block") / F.col("share"))
-    )
-    later = lambda c: (F.col(c) + F.col("round") * F.col("period")).alias(c)
-    return turns.join(period.drop("share"), ["source", "k"]).select(
-        *blocks.columns, later("slot"), later("release"), later("deadline")
+def _with_text_ahead(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add ahead, the text before each row in its group, whose parts follow one another."""
+    part, before = [group, "part"], lambda w: w.rowsBetween(W.unboundedPreceding, -1)
+    base = rows.groupBy(part).agg(F.sum("size").alias("size")).select(
+        *part, F.coalesce(F.sum("size").over(before(W.partitionBy(group).orderBy("part"))), F.lit(0)).alias("base")
     )
+    inside = F.coalesce(F.sum("size").over(before(W.partitionBy(part).orderBy(*order))), F.lit(0))
+    return rows.withColumn("ahead", inside).join(base, part).withColumn("ahead", F.col("ahead") + F.col("base")).drop("base")
 
 
 def in_mixed_order(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -2,24 +2,30 @@
 
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 
 from tabseg.llm.mixing import earliest_deadline_schedule, in_mixed_order, mix_sources
 
 
-@pytest.mark.parametrize("weights", [[1.0], [5, 3, 2], [0.5, *[0.5 / 19] * 19], [900, 1, 1, 98], [1e-9, 1]])
-def test_schedule_keeps_less_than_one_block_from_the_weights(spark, weights):
-    table = spark.createDataFrame([(f"s{i}", float(w)) for i, w in enumerate(weights)], "source string, weight double")
-    rows = sorted(earliest_deadline_schedule(table).collect(), key=lambda r: r["slot"])
-    period, given = rows[0]["period"], Counter()
-    shares = {r["source"]: r["share"] for r in rows}
-    assert [r["slot"] for r in rows] == list(range(period)) and len(shares) == len(weights)
-    for r in rows:
-        assert r["release"] <= r["slot"] < r["deadline"] and r["k"] == given[r["source"]]
-        given[r["source"]] += 1
-        for source, share in shares.items():
-            assert abs(given[source] * period - share * (r["slot"] + 1)) < period
+@pytest.mark.parametrize("weights", [
+    [1.0], [5, 3, 2], [0.5, *[0.5 / 19] * 19], [900, 1, 1, 98], [1e-9, 1], [0.0001, 0.33335, 0.66655], [3**0.5, 2**0.5, 0.01],
+])
+def test_schedule_keeps_less_than_one_block_from_the_weights(weights):
+    slots, given = 30_000, [0] * len(weights)
+    rows = list(islice(earliest_deadline_schedule(weights, [slots] * len(weights)), slots))
+    assert [r[2] for r in rows] == list(range(slots))
+    for source, block, slot, release, deadline, in_mix in rows:
+        assert release <= slot < deadline and block == given[source] and in_mix
+        given[source] += 1
+        assert all(abs(n - w / sum(weights) * (slot + 1)) < 1 for n, w in zip(given, weights))
+
+
+def test_all_blocks_get_a_slot_after_a_source_is_used_up():
+    rows = list(earliest_deadline_schedule([0.5, 0.5, 0], [3, 10, 2]))
+    assert sorted(r[:2] for r in rows) == [(i, k) for i, n in enumerate([3, 10, 2]) for k in range(n)]
+    assert [r[2] for r in rows] == list(range(15)) and [r[5] for r in rows] == [True] * 6 + [False] * 9
 
 
 def corpus(spark):
@@ -57,5 +63,6 @@ def test_empty_table_and_too_many_sources(spark):
     schema = "doc_id long, text string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     assert in_mixed_order(spark.createDataFrame([], schema)).count() == 0
-    with pytest.raises(ValueError, match="3 sources"):
-        mix_sources(spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")], schema), slots=2)
+    many = spark.range(1001).selectExpr("id AS doc_id", "'a' AS text", "string(id) AS source")
+    with pytest.raises(ValueError, match="1001 sources"):
+        mix_sources(many)
