@@ -59,10 +59,26 @@ def test_rows_come_in_mixed_order(spark, tmp_dir):
     assert first["big"] == pytest.approx(360, abs=60)
 
 
-def test_empty_table_and_too_many_sources(spark):
+def test_any_number_of_sources(spark):
+    """One large source, 20 small ones of 100 documents and 2000 of a single one."""
+    docs = spark.range(14_000).selectExpr(
+        "id AS doc_id", "repeat('x', 100) AS text",
+        "CASE WHEN id < 2000 THEN 'one' || id WHEN id < 4000 THEN 'some' || id % 20 ELSE 'large' END AS source",
+    )
+    weights = {"large": 0.985, **{f"some{i}": 0.0005 for i in range(20)}}
+    rows = mix_sources(docs, weights | {f"one{i}": 0.0000025 for i in range(2000)}, block_characters=1000).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(14_000))
+    rows.sort(key=lambda r: (r["slot"], r["place"]))
+    given, text = Counter(), 0
+    for r in rows:
+        if r["in_mix"]:
+            given[r["source"]] += 100
+            text += 100
+            assert all(abs(given[f"some{i}"] - 0.0005 * text) < 1000 for i in range(20))
+    assert text > 500_000
+
+
+def test_empty_table(spark):
     schema = "doc_id long, text string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     assert in_mixed_order(spark.createDataFrame([], schema)).count() == 0
-    many = spark.range(1001).selectExpr("id AS doc_id", "'a' AS text", "string(id) AS source")
-    with pytest.raises(ValueError, match="1001 sources"):
-        mix_sources(many)
