@@ -34,8 +34,8 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which every stretch has each source's share of the text."""
-    return in_mixed_order(docs)
+    """Order the documents so that small sources have more than their share until one is used up."""
+    return in_mixed_order(docs, temperature=0.7)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ its gap is closed with the best-fitting pieces of the shorter contexts; when
 none fits, the shortest one is cut.  So windows end up exactly full, and only
 the last one of a batch can need padding.
 
+That is done for one short stretch of documents after another, and a window left
+open takes in the next stretch.  So windows keep to the order of the documents.
+
 Windows of one context length are grouped into steps of equally many tokens.
 """
 
@@ -25,6 +28,8 @@ from tabseg.llm.tokens import encode_texts, id_memory
 
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
+#: Tokens whose documents are put in windows together.
+STRETCH_TOKENS = 1 << 16
 
 #: Document's place in its batch, first token, number of tokens.
 Piece = tuple[int, int, int]
@@ -34,27 +39,36 @@ def pack(lengths: list[int], contexts: tuple[int, ...] = CONTEXTS) -> Iterator[t
     """Windows (context length, pieces in order) that hold every token once."""
     longest = contexts[-1]
     waiting: list[tuple[int, int, int]] = []  # length, document, start; shortest first
+    context, window, room, gathered = 0, [], 0, 0
     for doc, length in enumerate(lengths):
         full = length - length % longest
         for start in range(0, full, longest):
             yield longest, [(doc, start, longest)]
         if length > full:
             waiting.append((length - full, doc, full))
-    waiting.sort()
-    while waiting:
-        length, doc, start = waiting.pop()
-        context = contexts[bisect_left(contexts, length)]
-        window, room = [(doc, start, length)], context - length
-        while room and waiting:
-            at = bisect_right(waiting, (room + 1,))
-            if at:
-                length, doc, start = waiting.pop(at - 1)
-            else:
-                whole, doc, start = waiting.pop(0)
-                length = room
-                insort(waiting, (whole - room, doc, start + room))
-            window.append((doc, start, length))
-            room -= length
+        gathered += length
+        if gathered < STRETCH_TOKENS and doc + 1 < len(lengths):
+            continue
+        gathered = 0
+        waiting.sort()
+        while waiting:
+            if not room:
+                length, doc, start = waiting.pop()
+                context = contexts[bisect_left(contexts, length)]
+                window, room = [(doc, start, length)], context - length
+            while room and waiting:
+                at = bisect_right(waiting, (room + 1,))
+                if at:
+                    length, doc, start = waiting.pop(at - 1)
+                else:
+                    whole, doc, start = waiting.pop(0)
+                    length = room
+                    insort(waiting, (whole - room, doc, start + room))
+                window.append((doc, start, length))
+                room -= length
+            if not room:
+                yield context, window
+    if room:
         yield context, window
 
 

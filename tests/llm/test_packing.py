@@ -1,12 +1,13 @@
 """Packed windows hold every token once, in full windows, against whole-text encoding."""
 
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tabseg.llm.packing import CONTEXTS, pack, pack_documents
+from tabseg.llm.packing import CONTEXTS, STRETCH_TOKENS, pack, pack_documents
 from tabseg.llm.tokens import load_tokenizer, tokenizer_file
 
 NAME = "word_bpe_49k.json"
@@ -31,6 +32,15 @@ def test_windows_hold_every_token_once(lengths):
         assert at == length
 
 
+def test_windows_keep_to_the_order_of_documents():
+    lengths, at = [50, 900, 300, 3000] * 500, 0
+    before = [0, *accumulate(lengths)]
+    for _, window in pack(lengths):
+        for doc, start, length in window:
+            assert abs(before[doc] + start - at) < STRETCH_TOKENS + 2 * CONTEXTS[-1]
+            at += length
+
+
 def test_documents_come_back_whole(spark):
     texts = ["short one", None, "", "word " * 9000, "It's <|endoftext|> here"] + [f"text number {i} " * i for i in range(80)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "y")],

@@ -20,6 +20,14 @@ def test_run_packs_every_kept_document(spark, sf001):
     assert len(rows) > 150 and all(r["sum(length)"] == r["max(doc_tokens)"] for r in rows)
 
 
+def test_small_sources_get_more_than_their_share(spark):
+    docs = spark.range(10_000).selectExpr(
+        "id AS doc_id", "repeat('x', 2600) AS text", "CASE WHEN id % 10 = 0 THEN 'small' ELSE 'large' END AS source"
+    )
+    first = corpus_pipeline.interleave_sources(spark, docs, "").select("source").collect()[:5000]
+    assert sum(r["source"] == "small" for r in first) > 750
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "en", None, 0), (2, "", None, "a", None), (3, "the same words here again", "en", "a", 1),
             (3, "the same words here again", "en", "a", 1), (None, "no id but the words are here", "en", "b", 1)]
