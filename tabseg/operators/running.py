@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -33,33 +34,39 @@ def in_stretches(rows: DataFrame, group: list[str], order: list[Column]) -> Data
     return spark.read.schema(ranged.schema).parquet(path)
 
 
-def with_running(
-    rows: DataFrame, group: list[str], order: list[Column], out: str, value: Column,
-    total: Callable[[Column], Column] = F.sum, plus: Callable[[Column, Column], Column] = Column.__add__,
-) -> DataFrame:
-    """Add ``out``: the running ``total`` of ``value`` up to each row of its group.
+class Total(NamedTuple):
+    """What to add up: ``aggregate`` also adds up its own results, and ``plus`` adds two of them."""
+
+    value: Column
+    aggregate: Callable[[Column], Column] = F.sum
+    plus: Callable[[Column, Column], Column] = Column.__add__
+
+
+def with_running(rows: DataFrame, group: list[str], order: list[Column], totals: dict[str, Total]) -> DataFrame:
+    """Add a column for each of ``totals``: the total up to each row of its group.
 
     ``rows`` come from :func:`in_stretches` with the same ``group`` and ``order``.
-    ``total`` is an aggregate that also adds up its own results, and ``plus`` adds
-    two of them.  Rows that are equal in ``order`` may change places.
+    Rows that are equal in ``order`` may change places.
     """
     keys = [qcol(c) for c in group]
     within = W.partitionBy(STRETCH, *keys).orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow)
     earlier = W.partitionBy(*keys).orderBy(STRETCH).rowsBetween(W.unboundedPreceding, -1)
     names = [f"_group_{i}" for i in range(len(group))]
     carried = (
-        rows.groupBy(STRETCH, *keys).agg(total(value).alias("_own"))
-        .select(F.col(STRETCH).alias("_at"), *[k.alias(n) for k, n in zip(keys, names)],
-                total(F.col("_own")).over(earlier).alias("_carried"))
-        .where("_carried is not null")
+        rows.groupBy(STRETCH, *keys).agg(*[t.aggregate(t.value).alias(f"_own_{c}") for c, t in totals.items()])
+        .select(F.col(STRETCH).alias("_at"), *[k.alias(n) for k, n in zip(keys, names)], F.count("*").over(earlier).alias("_earlier"),
+                *[t.aggregate(qcol(f"_own_{c}")).over(earlier).alias(f"_carried_{c}") for c, t in totals.items()])
+        .where("_earlier > 0")
     )
     same = reduce(Column.__and__, [k.eqNullSafe(F.col(n)) for k, n in zip(keys, names)], F.col(STRETCH) == F.col("_at"))
+    local = rows.select("*", *[t.aggregate(t.value).over(within).alias(c) for c, t in totals.items()])
     # Only the first group of a stretch can have begun before it: one row per stretch at most.
-    found = rows.withColumn(out, total(value).over(within)).join(F.broadcast(carried), same, "left")
-    joined = F.when(F.col("_carried").isNull(), qcol(out)).otherwise(plus(qcol(out), F.col("_carried")))
-    return found.withColumn(out, joined).drop("_at", "_carried", *names)
+    found = local.join(F.broadcast(carried), same, "left").withColumns({
+        c: F.when(F.col("_earlier").isNull(), qcol(c)).otherwise(t.plus(qcol(c), qcol(f"_carried_{c}"))) for c, t in totals.items()
+    })
+    return found.select(*map(qcol, [*rows.columns, *totals]))
 
 
 def numbered(rows: DataFrame, group: list[str], order: list[Column], out: str) -> DataFrame:
     """Add ``out``: the place of each row in its group, from 1."""
-    return with_running(in_stretches(rows, group, order), group, order, out, F.lit(1).cast("long")).drop(STRETCH)
+    return with_running(in_stretches(rows, group, order), group, order, {out: Total(F.lit(1).cast("long"))}).drop(STRETCH)
