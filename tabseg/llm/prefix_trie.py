@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabseg.llm.sketch import frequent_keys, may_reach
 from tabseg.llm.stage import staged
-from tabseg.operators.running import STRETCH, in_stretches, with_running
+from tabseg.operators.running import Total, in_stretches, with_running
 
 #: Conversations whose ids are joined to one text before they are hashed.
 IDS_TOGETHER = 4096
@@ -47,11 +47,10 @@ def turn_prefixes(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
         F.md5(F.concat_ws(":", F.length(role), role, text)).alias("turn_digest"), F.length(text).cast("long").alias("chars"),
     )
     group, order = ["conv_id"], [F.col("turn").asc_nulls_first(), F.col("role"), F.col("start"), F.col("turn_digest")]
-    out = with_running(in_stretches(slim, group, order), group, order, "depth", F.lit(1).cast("long"))
+    out = with_running(in_stretches(slim, group, order), group, order, {"depth": Total(F.lit(1).cast("long"))})
     own = dict(zip(_ID, _salted(F.col("depth"))))
-    for name, digest in own.items():
-        out = with_running(out, group, order, name, digest, F.bit_xor, Column.bitwiseXOR)
-    out = with_running(out, group, order, "before", F.col("chars"))
+    combined = {name: Total(digest, F.bit_xor, Column.bitwiseXOR) for name, digest in own.items()}
+    out = with_running(out, group, order, {**combined, "before": Total(F.col("chars"))})
     return out.select(
         "conv_id", "depth", *_ID, F.col("hi").bitwiseXOR(own["hi"]).alias("parent_hi"), "chars",
         (F.col("before") - F.col("chars")).alias("before"),
