@@ -8,12 +8,17 @@ import numpy as np
 
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_ODD = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ODD = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Spread the information of every bit over all 64."""
     hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -56,14 +61,14 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     first = np.searchsorted(starts, np.cumsum([1, *(len(r) + 1 for r in raw)]))
     shingles = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for i in range(width):
-        shingles += words[i:i + len(shingles)] * _ODD[i]
+        shingles += words[i:i + len(shingles)] * ODD[i]
     shingles = mixed(shingles)
     out = []
     for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
         if high - low >= width:
             out.append(np.unique(shingles[low:high - width + 1]))
         else:
-            whole = (words[low:high] * _ODD[width:width + high - low]).sum(dtype=np.uint64)
+            whole = (words[low:high] * ODD[width:width + high - low]).sum(dtype=np.uint64)
             out.append(mixed(np.array([whole], np.uint64))[:high - low])
     return out
 
@@ -72,5 +77,5 @@ def min_hashes(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     """For each coordinate the smallest hash of a non-empty set, as 32 bits."""
     out = np.full(coordinates, np.iinfo(np.uint64).max)
     for low in range(0, len(shingles), 1 << 14):
-        np.minimum(out, (shingles[low:low + (1 << 14), None] * _ODD[None, :coordinates]).min(axis=0), out=out)
+        np.minimum(out, (shingles[low:low + (1 << 14), None] * ODD[None, :coordinates]).min(axis=0), out=out)
     return (out >> np.uint64(32)).astype(np.uint32)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseg.llm import (
-    exact_dedup, language, mixing, near_dedup, packing, secrets,
+    collocations, exact_dedup, language, mixing, near_dedup, packing, secrets,
     substring_dedup, token_count, token_store, vector_search,
 )
 from tabseg.llm.stage import ship_package
@@ -103,3 +103,8 @@ def repeated_substrings_removed(spark: SparkSession, base_dir: str) -> DataFrame
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def frequent_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.collocations(_documents(spark, base_dir))
