@@ -27,7 +27,9 @@ from tabseg.llm.sketch import frequent_keys, may_reach
 from tabseg.llm.stage import staged
 
 #: Characters that are split into windows at a time.
-TOGETHER = 1 << 22
+TOGETHER = 1_800_000
+#: Different windows that a task holds before it hands them on.
+MOST_WINDOWS = 300_000
 
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS.encode()))
@@ -81,20 +83,22 @@ class _Windows:
             self.keys.append(key)
             self.complete.append(here.copy())
 
-    def counted(self, sketch: np.ndarray, longest: int) -> pd.DataFrame:
-        """Distinct windows with their counts, cut where they become rare."""
+    def count(self, sketch: np.ndarray, longest: int, counts: dict[int, int], rows: dict[int, tuple]) -> None:
+        """Add the windows, cut where they become rare: their counts and, for new ones, their words."""
         keep, key, kept = np.zeros(len(self.none), np.int64), self.none.copy(), np.ones(len(self.none), bool)
         for k, (keys, complete) in enumerate(zip(self.keys, self.complete), 1):
             kept &= complete
             kept[kept] = may_reach(sketch, keys[kept])
             keep[kept], key[kept] = k, keys[kept]
-        _, first, counts = np.unique(key, return_index=True, return_counts=True)
-        data, starts, ends = self._data.tobytes(), self._starts.tolist(), self._ends.tolist()
-        rows = []
-        for i, k, text, n in zip(first.tolist(), keep[first].tolist(), self._text[first].tolist(), counts.tolist()):
+        key, first, n = np.unique(key, return_index=True, return_counts=True)
+        data, starts, ends = self._data.tobytes(), self._starts, self._ends
+        for key, i, k, text, n in zip(*(x.tolist() for x in (key, first, keep[first], self._text[first], n))):
+            if key in counts:
+                counts[key] += n
+                continue
+            counts[key] = n
             words = [data[starts[j]:ends[j]].decode("utf-8", "surrogatepass") for j in range(i, i + k)]
-            rows.append((self._languages[text], *words, *[""] * (longest - k), n))
-        return pd.DataFrame(rows, columns=["lang", *(f"w{k}" for k in range(1, longest + 1)), "n"])
+            rows[key] = (self._languages[text], *words, *[""] * (longest - k))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -104,19 +108,23 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
 
-    def keys(batch: pd.DataFrame) -> np.ndarray:
-        found = [np.empty(0, np.uint64)]
+    def keys(batch: pd.DataFrame) -> Iterator[np.ndarray]:
         for part in _parts(zip(batch["lang"], batch["text"])):
             windows = _Windows(part, longest)
-            found += [key[complete] for key, complete in zip(windows.keys, windows.complete)]
-        return np.concatenate(found)
+            yield from (key[complete] for key, complete in zip(windows.keys, windows.complete))
 
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     sketch = frequent_keys(texts, keys, least, expected=longest * size // 6, depth=1)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, rows = {}, {}
         for part in _parts(pair for batch in batches for pair in zip(batch["lang"], batch["text"])):
-            yield _Windows(part, longest).counted(sketch.value, longest)
+            _Windows(part, longest).count(sketch.value, longest, counts, rows)
+            if len(counts) >= MOST_WINDOWS:
+                yield pd.DataFrame(rows.values(), columns=["lang", *names]).assign(n=counts.values())
+                counts, rows = {}, {}
+        if counts:
+            yield pd.DataFrame(rows.values(), columns=["lang", *names]).assign(n=counts.values())
 
     names = [f"w{k}" for k in range(1, longest + 1)]
     padded = texts.mapInPandas(windows, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")

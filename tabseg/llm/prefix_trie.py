@@ -120,7 +120,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
     totals = staged(totals, "conversations")
 
     sketch = frequent_keys(
-        prefixes.select("hi"), lambda batch: batch["hi"].to_numpy("int64").view("uint64"), least=2, expected=prefixes.count(),
+        prefixes.select("hi"), lambda batch: [batch["hi"].to_numpy("int64").view("uint64")], least=2, expected=prefixes.count(),
     )
     prefixes = _flagged(prefixes, sketch).join(totals.select("conv_id", "n_turns"), "conv_id")
     prefixes = staged(prefixes.withColumn("last", F.col("depth") == F.col("n_turns")).drop("n_turns"), "flagged-prefixes")

@@ -9,7 +9,8 @@ bits have a fixed largest size; with more keys than they suit, more keys pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from tabseg.llm.hashing import mixed
 #: Base-2 logarithm of the most bits in a row: 32 MB.
 MOST_BITS = 28
 #: Keys that a task gathers before it counts them.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 21
 #: Keys whose cells are added up in one task, about.
 SLICE_KEYS = 1 << 20
 
@@ -31,7 +32,7 @@ def _cells(keys: np.ndarray, row: int) -> np.ndarray:
 
 
 def frequent_keys(
-    rows: DataFrame, keys_of: Callable[[pd.DataFrame], np.ndarray], least: int, expected: int, depth: int = 2,
+    rows: DataFrame, keys_of: Callable[[pd.DataFrame], Iterable[np.ndarray]], least: int, expected: int, depth: int = 2,
     most_bits: int = MOST_BITS,
 ) -> Broadcast:
     """Count the keys that ``keys_of`` gives for batches of ``rows``; bits for :func:`may_reach`.
@@ -44,9 +45,9 @@ def frequent_keys(
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, n = [], 0
-        for batch in batches:
-            waiting.append(keys_of(batch))
-            n += len(waiting[-1])
+        for keys in chain.from_iterable(map(keys_of, batches)):
+            waiting.append(keys)
+            n += len(keys)
             if n >= TOGETHER:
                 yield parts(np.concatenate(waiting))
                 waiting, n = [], 0
