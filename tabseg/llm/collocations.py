@@ -29,7 +29,7 @@ from tabseg.llm.stage import staged
 #: Characters that are split into windows at a time.
 TOGETHER = 1_800_000
 #: Different windows that a task holds before it hands them on.
-MOST_WINDOWS = 300_000
+MOST_WINDOWS = 500_000
 
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS.encode()))
@@ -83,8 +83,8 @@ class _Windows:
             self.keys.append(key)
             self.complete.append(here.copy())
 
-    def count(self, sketch: np.ndarray, longest: int, counts: dict[int, int], rows: dict[int, tuple]) -> None:
-        """Add the windows, cut where they become rare: their counts and, for new ones, their words."""
+    def count(self, sketch: np.ndarray, counts: dict[int, int], windows: dict[int, tuple]) -> None:
+        """Add the windows, cut where they become rare: their counts and, for new ones, language and words."""
         keep, key, kept = np.zeros(len(self.none), np.int64), self.none.copy(), np.ones(len(self.none), bool)
         for k, (keys, complete) in enumerate(zip(self.keys, self.complete), 1):
             kept &= complete
@@ -97,8 +97,8 @@ class _Windows:
                 counts[key] += n
                 continue
             counts[key] = n
-            words = [data[starts[j]:ends[j]].decode("utf-8", "surrogatepass") for j in range(i, i + k)]
-            rows[key] = (self._languages[text], *words, *[""] * (longest - k))
+            words = b" ".join([data[starts[j]:ends[j]] for j in range(i, i + k)])
+            windows[key] = self._languages[text], words.decode("utf-8", "surrogatepass")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -117,17 +117,27 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     sketch = frequent_keys(texts, keys, least, expected=longest * size // 6, depth=1)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, rows = {}, {}
+        counts, words = {}, {}
         for part in _parts(pair for batch in batches for pair in zip(batch["lang"], batch["text"])):
-            _Windows(part, longest).count(sketch.value, longest, counts, rows)
+            _Windows(part, longest).count(sketch.value, counts, words)
             if len(counts) >= MOST_WINDOWS:
-                yield pd.DataFrame(rows.values(), columns=["lang", *names]).assign(n=counts.values())
-                counts, rows = {}, {}
+                yield in_order(counts, words)
+                counts, words = {}, {}
         if counts:
-            yield pd.DataFrame(rows.values(), columns=["lang", *names]).assign(n=counts.values())
+            yield in_order(counts, words)
 
+    def in_order(counts: dict[int, int], words: dict[int, tuple]) -> pd.DataFrame:
+        """Neighbours begin alike, which makes them small when they are sent."""
+        rows = sorted((*words[key], n) for key, n in counts.items())
+        return pd.DataFrame(rows, columns=["lang", "words", "n"])
+
+    counted = (
+        texts.mapInPandas(windows, "lang string, words string, n long")
+        .repartition("lang", F.substring_index("words", " ", 1)).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    )
     names = [f"w{k}" for k in range(1, longest + 1)]
-    padded = texts.mapInPandas(windows, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
+    word = F.split("words", " ")
+    padded = counted.select("lang", *[F.coalesce(F.get(word, F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(names)], "n")
     summed = docs.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, SUM(n) AS n, {longest} - BIT_COUNT(GROUPING_ID()) AS length
             FROM {{padded}} GROUP BY lang, ROLLUP({', '.join(names)})""", padded=padded,

@@ -56,7 +56,7 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     text = "some words, " * 20 + "a piece without an end " * 9 + "! and" + "x" * 70
     parts = list(c._parts([("en", text), ("de", None), ("de", "short")]))
     assert "".join(t for part in parts for lang, t in part if lang == "en") == text
-    assert max(len(t) for part in parts for _, t in part) == 23 * 9 + 2 and len(parts) > 5
+    assert max(len(t) for part in parts for _, t in part) == 209 and len(parts) == 5
     assert all(t[-1] in ",!" for part in parts for lang, t in part[:-1] if lang == "en")
 
 
