@@ -1,35 +1,35 @@
 """Phrases whose words meet more often than their own counts explain.
 
-Every word begins one window of the longest phrase length; where its piece of
-text ends earlier, the window is padded.  Only these windows are counted.  SQL's
-ROLLUP then adds them up to the counts of all shorter phrases, because every
-phrase is the beginning of some window.
-
-Most windows are rare and differ from each other only in their last words.  A
-count-min sketch proves which beginnings are too rare to be, or to explain, a
-phrase, and windows are cut there before they are counted.  All counts that are
+Every word begins one window of the longest phrase length, held in columns of
+leading words; where its piece of text ends earlier, the window is padded.  Only
+these windows are counted.  SQL's ROLLUP then adds them up to the counts of all
+shorter phrases, because every phrase is the beginning of some window.
+
+Most windows are rare and differ from each other only in their last words.
+Windows with the same first two words meet in one task, which cuts off the words
+that make them too rare to be, or to explain, a phrase.  All counts that are
 asked for stay exact.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tabseg.llm.hashing import ODD, Substrings, lower_bytes, mixed
-from tabseg.llm.sketch import frequent_keys, may_reach
 from tabseg.llm.stage import staged
 
 #: Characters that are split into windows at a time.
-TOGETHER = 1_800_000
-#: Different windows that a task holds before it hands them on.
-MOST_WINDOWS = 500_000
+TOGETHER = 3_600_000
+#: Windows that meet in one task, about.
+SLICE_WINDOWS = 1 << 20
 
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS.encode()))
@@ -57,48 +57,45 @@ def _parts(texts: Iterator[tuple[str, str | None]]) -> Iterator[list[tuple[str,
         yield waiting
 
 
-class _Windows:
-    """The windows of some texts: keys[k - 1] and complete[k - 1] belong to their first k words."""
-
-    def __init__(self, texts: list[tuple[str, str]], longest: int):
-        raw = [text.encode("utf-8", "surrogatepass") for _, text in texts]
-        self._data = lower_bytes(np.frombuffer(b"\n".join([b"", *raw, b""]), np.uint8))
-        gap = _ENDS_WORD[self._data]
-        self._starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
-        self._ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-        piece = np.cumsum(_ENDS_PIECE[self._data], dtype=np.int64)[self._starts]
-        self._text = np.searchsorted(np.cumsum([1, *(len(r) + 1 for r in raw)]), self._starts, "right") - 1
-        self._languages = [language for language, _ in texts]
-        known = {x: int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in set(self._languages)}
-        words = Substrings(self._data)(self._starts, self._ends)
-        key = np.array([known[x] for x in self._languages], np.uint64)[self._text]
-        here = np.ones(len(words), bool)
-        self.none, self.keys, self.complete = key, [], []
-        for k in range(min(longest, len(words))):
-            following = len(words) - k
-            here[following:] = False
-            here[:following] &= piece[k:] == piece[:following]
-            key = key.copy()
-            key[:following] = mixed(key[:following] * ODD[k] + words[k:])
-            self.keys.append(key)
-            self.complete.append(here.copy())
-
-    def count(self, sketch: np.ndarray, counts: dict[int, int], windows: dict[int, tuple]) -> None:
-        """Add the windows, cut where they become rare: their counts and, for new ones, language and words."""
-        keep, key, kept = np.zeros(len(self.none), np.int64), self.none.copy(), np.ones(len(self.none), bool)
-        for k, (keys, complete) in enumerate(zip(self.keys, self.complete), 1):
-            kept &= complete
-            kept[kept] = may_reach(sketch, keys[kept])
-            keep[kept], key[kept] = k, keys[kept]
-        key, first, n = np.unique(key, return_index=True, return_counts=True)
-        data, starts, ends = self._data.tobytes(), self._starts, self._ends
-        for key, i, k, text, n in zip(*(x.tolist() for x in (key, first, keep[first], self._text[first], n))):
-            if key in counts:
-                counts[key] += n
-                continue
-            counts[key] = n
-            words = b" ".join([data[starts[j]:ends[j]] for j in range(i, i + k)])
-            windows[key] = self._languages[text], words.decode("utf-8", "surrogatepass")
+def _added_up(windows: pa.Table, least: int) -> tuple[pa.Table, np.ndarray]:
+    """Equal windows in one row, cut after the last word up to which they occur ``least`` times; and a row of each."""
+    words = windows.column_names[1:-1]
+    codes = lambda name: windows[name].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    n = windows["n"].to_numpy()
+    group, length = codes("lang").astype(np.int64), np.zeros(len(n), np.int64)
+    kept, frequent = group, np.ones(len(n), bool)
+    for k, name in enumerate(words, 1):
+        group = np.unique(group << 32 | codes(name), return_inverse=True)[1]
+        if k > 1:
+            frequent = frequent & (np.bincount(group, n)[group] >= least)
+        length, kept = np.where(frequent, k, length), np.where(frequent, group, kept)
+    _, first, same = np.unique(kept * (len(words) + 1) + length, return_index=True, return_inverse=True)
+    out, length = windows.take(pa.array(first)), length[first]
+    for k, name in enumerate(words, 1):
+        out = out.set_column(k, name, pc.if_else(pa.array(length >= k), out[name], ""))
+    return out.set_column(len(words) + 1, "n", pa.array(np.bincount(same, n).astype(np.int64))), first
+
+
+def _windows(texts: list[tuple[str, str]], names: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """The windows of some texts (lang, columns ``names``, n), and hashes of their first two words."""
+    raw = [text.encode("utf-8", "surrogatepass") for _, text in texts]
+    data = lower_bytes(np.frombuffer(b"\n".join([b"", *raw, b""]), np.uint8))
+    gap = _ENDS_WORD[data]
+    starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
+    ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
+    piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[starts]
+    text = np.searchsorted(np.cumsum([1, *(len(r) + 1 for r in raw)]), starts, "right") - 1
+    offsets = np.concatenate([[0], np.cumsum(ends - starts), [np.sum(ends - starts)]]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) + 1, pa.py_buffer(offsets), pa.py_buffer(data[~gap]))  # the last one is empty
+    columns = {"lang": pa.array([language for language, _ in texts]).take(pa.array(text))}
+    hashes = np.append(Substrings(data)(starts, ends), np.uint64(0))
+    at = np.arange(len(starts))
+    for k, name in enumerate(names):
+        following = np.minimum(at + k, len(starts) - 1)
+        columns[name] = words.take(pa.array(np.where((at + k < len(starts)) & (piece[following] == piece), following, len(starts))))
+    # A frequent first word is spread over eight places by the word after it.
+    place = mixed(hashes[:-1] * ODD[0] + hashes[1:] % np.uint64(8) * (piece == np.append(piece[1:], -1)))
+    return pa.table({**columns, "n": np.ones(len(starts), np.int64)}), place
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -106,38 +103,35 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
 
     The row without words has the number of all words of its language.
     """
+    names = [f"w{k}" for k in range(1, longest + 1)]
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-
-    def keys(batch: pd.DataFrame) -> Iterator[np.ndarray]:
-        for part in _parts(zip(batch["lang"], batch["text"])):
-            windows = _Windows(part, longest)
-            yield from (key[complete] for key, complete in zip(windows.keys, windows.complete))
-
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    sketch = frequent_keys(texts, keys, least, expected=longest * size // 6, depth=1)
+    spread = min(max(size // 6 // SLICE_WINDOWS, 1).bit_length(), 20)
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, words = {}, {}
+    def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
         for part in _parts(pair for batch in batches for pair in zip(batch["lang"], batch["text"])):
-            _Windows(part, longest).count(sketch.value, counts, words)
-            if len(counts) >= MOST_WINDOWS:
-                yield in_order(counts, words)
-                counts, words = {}, {}
-        if counts:
-            yield in_order(counts, words)
-
-    def in_order(counts: dict[int, int], words: dict[int, tuple]) -> pd.DataFrame:
-        """Neighbours begin alike, which makes them small when they are sent."""
-        rows = sorted((*words[key], n) for key, n in counts.items())
-        return pd.DataFrame(rows, columns=["lang", "words", "n"])
-
-    counted = (
-        texts.mapInPandas(windows, "lang string, words string, n long")
-        .repartition("lang", F.substring_index("words", " ", 1)).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+            windows, place = _windows(part, names)
+            windows, first = _added_up(windows, 0)
+            place = place[first] >> np.uint64(64 - spread)
+            order = np.argsort(place, kind="stable")
+            windows, ends, rows, low = windows.take(pa.array(order)), np.bincount(place.astype(np.int64)).cumsum(), [], 0
+            for slice_, high in enumerate(ends.tolist()):
+                if high > low:
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, windows.schema, options=options) as writer:
+                        writer.write_table(windows.slice(low, high - low))
+                    rows.append((slice_, sink.getvalue().to_pybytes()))
+                low = high
+            yield pd.DataFrame(rows, columns=["slice", "windows"])
+
+    def met(group: pd.DataFrame) -> pd.DataFrame:
+        windows = pa.concat_tables(pa.ipc.open_stream(w).read_all() for w in group["windows"])
+        return _added_up(windows, least)[0].to_pandas()
+
+    padded = texts.mapInPandas(sent, "slice int, windows binary").groupBy("slice").applyInPandas(
+        met, f"lang string, {', '.join(f'{w} string' for w in names)}, n long"
     )
-    names = [f"w{k}" for k in range(1, longest + 1)]
-    word = F.split("words", " ")
-    padded = counted.select("lang", *[F.coalesce(F.get(word, F.lit(i)), F.lit("")).alias(w) for i, w in enumerate(names)], "n")
     summed = docs.sparkSession.sql(
         f"""SELECT lang, {', '.join(names)}, SUM(n) AS n, {longest} - BIT_COUNT(GROUPING_ID()) AS length
             FROM {{padded}} GROUP BY lang, ROLLUP({', '.join(names)})""", padded=padded,
