@@ -24,39 +24,19 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tabseg.llm.hashing import ODD, Substrings, lower_bytes, mixed
+from tabseg.llm.parts import Part, cut_texts
 from tabseg.llm.stage import staged
 
 #: Characters that are split into windows at a time.
-TOGETHER = 3_600_000
+TOGETHER = 1_800_000
 #: Windows that meet in one task, about.
-SLICE_WINDOWS = 1 << 20
+SLICE_WINDOWS = 1 << 19
 
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS.encode()))
 _ENDS_WORD = _ENDS_PIECE | np.isin(np.arange(256), [9, 32])
 
 
-def _parts(texts: Iterator[tuple[str, str | None]]) -> Iterator[list[tuple[str, str]]]:
-    """(language, text) pairs in lists of about ``TOGETHER`` characters; long texts are cut between pieces."""
-    waiting, size = [], 0
-    for language, text in texts:
-        text, at = text or "", 0
-        while at < len(text):
-            end = at + TOGETHER
-            if end < len(text):
-                end = 1 + max(text.rfind(c, at, end) for c in _PIECE_ENDS)
-                if end == 0:  # one piece is longer than that
-                    following = [f for c in _PIECE_ENDS if (f := text.find(c, at)) >= 0]
-                    end = 1 + min(following, default=len(text))
-            waiting.append((language, text[at:end]))
-            size, at = size + min(end, len(text)) - at, end
-            if size >= TOGETHER:
-                yield waiting
-                waiting, size = [], 0
-    if waiting:
-        yield waiting
-
-
 def _added_up(windows: pa.Table, least: int) -> tuple[pa.Table, np.ndarray]:
     """Equal windows in one row, cut after the last word up to which they occur ``least`` times; and a row of each."""
     words = windows.column_names[1:-1]
@@ -76,9 +56,9 @@ def _added_up(windows: pa.Table, least: int) -> tuple[pa.Table, np.ndarray]:
     return out.set_column(len(words) + 1, "n", pa.array(np.bincount(same, n).astype(np.int64))), first
 
 
-def _windows(texts: list[tuple[str, str]], names: list[str]) -> tuple[pa.Table, np.ndarray]:
+def _windows(texts: list[Part], names: list[str]) -> tuple[pa.Table, np.ndarray]:
     """The windows of some texts (lang, columns ``names``, n), and hashes of their first two words."""
-    raw = [text.encode("utf-8", "surrogatepass") for _, text in texts]
+    raw = [part.text.encode("utf-8", "surrogatepass") for part in texts]
     data = lower_bytes(np.frombuffer(b"\n".join([b"", *raw, b""]), np.uint8))
     gap = _ENDS_WORD[data]
     starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
@@ -87,7 +67,7 @@ def _windows(texts: list[tuple[str, str]], names: list[str]) -> tuple[pa.Table,
     text = np.searchsorted(np.cumsum([1, *(len(r) + 1 for r in raw)]), starts, "right") - 1
     offsets = np.concatenate([[0], np.cumsum(ends - starts), [np.sum(ends - starts)]]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) + 1, pa.py_buffer(offsets), pa.py_buffer(data[~gap]))  # the last one is empty
-    columns = {"lang": pa.array([language for language, _ in texts]).take(pa.array(text))}
+    columns = {"lang": pa.array([part.key for part in texts]).take(pa.array(text))}
     hashes = np.append(Substrings(data)(starts, ends), np.uint64(0))
     at = np.arange(len(starts))
     for k, name in enumerate(names):
@@ -110,7 +90,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for part in _parts(pair for batch in batches for pair in zip(batch["lang"], batch["text"])):
+        for part in cut_texts((pair for batch in batches for pair in zip(batch["lang"], batch["text"])), TOGETHER, _PIECE_ENDS):
             windows, place = _windows(part, names)
             windows, first = _added_up(windows, 0)
             place = place[first] >> np.uint64(64 - spread)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabseg.llm import (
-    collocations, exact_dedup, language, mixing, near_dedup, packing, secrets,
+    collocations, context_tree, exact_dedup, language, mixing, near_dedup, packing, secrets,
     substring_dedup, token_count, token_store, vector_search,
 )
 from tabseg.llm.stage import ship_package
@@ -108,3 +108,13 @@ def repeated_substrings_removed(spark: SparkSession, base_dir: str) -> DataFrame
 def frequent_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words most belong together."""
     return collocations.collocations(_documents(spark, base_dir))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable every document is under a context tree, which a tenth of them is held out of."""
+    training = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    scored = context_tree.score_texts(_documents(spark, base_dir), training)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        (-F.col("score") * F.log2(F.lit(10.0)) / F.nullif("n_bytes", F.lit(0))).alias("bits_per_byte"),
+    )

@@ -51,15 +51,6 @@ def test_matches_counts_in_memory(spark, longest, least, top):
     assert sorted(tuple(r) for r in found) == expected(rows, longest, least, top)
 
 
-def test_long_texts_are_cut_between_pieces(monkeypatch):
-    monkeypatch.setattr(c, "TOGETHER", 50)
-    text = "some words, " * 20 + "a piece without an end " * 9 + "! and" + "x" * 70
-    parts = list(c._parts([("en", text), ("de", None), ("de", "short")]))
-    assert "".join(t for part in parts for lang, t in part if lang == "en") == text
-    assert max(len(t) for part in parts for _, t in part) == 209 and len(parts) == 5
-    assert all(t[-1] in ",!" for part in parts for lang, t in part[:-1] if lang == "en")
-
-
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(10**14 - 1, 10**14, 10**14 + 1), (999_999_999_999, 10**12, 999_999_999_999), (10, 10, 10)]
     found = spark.createDataFrame(rows, "a long, l long, r long").select("a", "l", "r", c.cut_score(F.col("a"), F.col("l"), F.col("r")))
