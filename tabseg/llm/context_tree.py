@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from tabseg.llm.stage import staged
 #: Bytes in the longest contexts; from 2 to 6.
 DEPTH = 5
 #: Characters in a block.
-BLOCK = 1_800_000
+BLOCK = 3_600_000
 #: Characters of text for each slice of the counts.
 SLICE = 1 << 22
 
@@ -151,12 +152,15 @@ def _unpacked(blob: bytes) -> pd.DataFrame:
     return pa.ipc.open_stream(blob).read_pandas()
 
 
-def _met(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All keys that blocks ask for in a slice, their counts in training texts, and which ones each block means."""
-    keys = np.frombuffer(b"".join(group["keys"]), np.uint64)
-    keys, at = np.unique(keys, return_inverse=True)
-    counts = np.bincount(at, np.frombuffer(b"".join(group["counts"]), np.uint32), len(keys))
-    return keys, counts, at, np.cumsum([len(k) // 8 for k in group["keys"]])[:-1]
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers that mostly rise or stay alike: differences, split into planes of bytes and compressed."""
+    planes = np.diff(numbers, prepend=numbers.dtype.type(0)).view(np.uint8).reshape(len(numbers), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _restored(blob: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).reshape(-1), dtype=kind)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,42 +207,57 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 counts = np.bincount(at[taught[block.asked[kind][1]]], minlength=len(keys)).astype(np.uint32)
                 for slice_, (low, high) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
                     if high > low:
-                        found.append((kind, slice_, number, keys[low:high].tobytes(), counts[low:high].tobytes()))
+                        found.append((kind, slice_, number, _squeezed(keys[low:high]), _squeezed(counts[low:high])))
             yield pd.DataFrame(found, columns=["kind", "slice", "block", "keys", "counts"])
 
-    questions = staged(blocks.mapInPandas(asked, "kind int, slice int, block long, keys binary, counts binary"), "questions")
+    def met(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        """All keys that blocks ask for in a slice, their counts in training texts, and which ones each block means."""
+        asked = [_restored(k, np.uint64) for k in group["keys"]]
+        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([_restored(c, np.uint32) for c in group["counts"]]), len(keys)).astype(np.int64)
+        meant = [_squeezed(part.astype(np.uint32)) for part in np.split(at, np.cumsum([len(a) for a in asked])[:-1])]
+        return pd.DataFrame(
+            [(*key, _squeezed(keys), _squeezed(counts), int(counts.sum()), int((counts > 0).sum()), group["block"].tolist(), meant)],
+            columns=["kind", "slice", "keys", "counts", "total", "distinct", "blocks", "meant"],
+        )
+
+    questions = blocks.mapInPandas(asked, "kind int, slice int, block long, keys binary, counts binary")
+    slices = staged(questions.groupBy("kind", "slice").applyInPandas(
+        met, "kind int, slice int, keys binary, counts binary, total long, distinct long, blocks array<long>, meant array<binary>"
+    ), "slices")
+    known = slices.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("distinct")).first()
+    n, distinct = (x or 0 for x in known)
 
-    def summed(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts, *_ = _met(group)
-        tree = _Tree(keys, counts)
-        _, zeros, ones, _ = tree.levels[2]
-        return pd.DataFrame({"node": tree.above(tree.nodes).astype(np.int64), "seen": tree.seen, "zeros": zeros, "ones": ones})
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for keys, counts in (pair for batch in batches for pair in zip(batch["keys"], batch["counts"])):
+            tree = _Tree(_restored(keys, np.uint64), _restored(counts, np.int64))
+            _, zeros, ones, _ = tree.levels[2]
+            yield pd.DataFrame({"node": tree.above(tree.nodes).astype(np.int64), "seen": tree.seen, "zeros": zeros, "ones": ones})
 
-    sums = questions.where(F.col("kind") == BYTES).groupBy("slice").applyInPandas(summed, "node long, seen double, zeros double, ones double")
+    sums = slices.where(F.col("kind") == BYTES).select("keys", "counts").mapInPandas(summed, "node long, seen double, zeros double, ones double")
     # One context byte and up to seven bits: never more than 65,280 rows.
     top = _top_levels([tuple(r) for r in sums.groupBy("node").agg(F.sum("seen"), F.sum("zeros"), F.sum("ones")).collect()])
 
-    def answered(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts, at, ends = _met(group)
-        values = counts if key[0] == WORDS else _Tree(keys, counts).log10(keys, top)
-        out = group[["kind", "slice", "block"]].assign(values=[v.tobytes() for v in np.split(values[at], ends)], total=0, distinct=0)
-        out.iloc[0, -2:] = int(counts.sum()), int((counts > 0).sum())
-        return out
+    def answered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            keys, values = _restored(row.keys, np.uint64), _restored(row.counts, np.int64)
+            if row.kind == BYTES:
+                values = _Tree(keys, values).log10(keys, top)
+            values, compress = values.astype(np.float32), zstandard.ZstdCompressor(level=1).compress
+            found = [compress(values[_restored(at, np.uint32)].tobytes()) for at in row.meant]
+            yield pd.DataFrame({"kind": row.kind, "slice": row.slice, "block": row.blocks, "values": found})
 
-    answers = staged(questions.groupBy("kind", "slice").applyInPandas(
-        answered, "kind int, slice int, block long, values binary, total long, distinct long"
-    ), "answers")
-    known = answers.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("distinct")).first()
-    n, distinct = (x or 0 for x in known)
+    answers = slices.mapInPandas(answered, "kind int, slice int, block long, values binary")
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for parts, answers in (pair for batch in batches for pair in zip(batch["parts"], batch["answers"])):
             parts = _unpacked(parts)
             block = _Block(list(zip(parts["before"], parts["text"], parts["last"])))
+            expand = zstandard.ZstdDecompressor().decompress
             add, values = lambda kind, x: np.bincount(block.asked[kind][1], x, len(parts)), {}
             for kind in (WORDS, BYTES):
-                found = b"".join(a["values"] for a in answers if a["kind"] == kind)
-                values[kind] = np.frombuffer(found, np.float64)[block.slices(kind, spread)[2]]
+                found = b"".join(expand(a["values"]) for a in answers if a["kind"] == kind)
+                values[kind] = np.frombuffer(found, np.float32).astype(np.float64)[block.slices(kind, spread)[2]]
             yield parts[["row", "id", "training"]].assign(
                 n_bytes=parts["text"].str.len(), score=add(BYTES, values[BYTES]), n_tokens=add(WORDS, None).astype(int),
                 n_known=add(WORDS, values[WORDS] > 0).astype(int), base=add(WORDS, np.log10(values[WORDS] + 0.1)),

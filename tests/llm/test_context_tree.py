@@ -66,7 +66,7 @@ def check(spark, rows):
         base = sum(log10((counts[w] + 0.1) / (n + 0.1 * (len(counts) + 1))) for w in words)
         assert (r.training, r.n_bytes, r.n_tokens, r.n_known, r.train_tokens) == (
             bool(training), len((text or "").encode()), len(words), sum(counts[w] > 0 for w in words), n)
-        assert isclose(r.score, score, rel_tol=1e-9, abs_tol=1e-9) and isclose(r.base_score, base, rel_tol=1e-9)
+        assert isclose(r.score, score, rel_tol=1e-6) and isclose(r.base_score, base, rel_tol=1e-6)
     return found
 
 
@@ -79,7 +79,7 @@ def test_scores_match_a_direct_computation(spark):
 
 def test_without_training_texts(spark):
     found = check(spark, [("abc", False), (None, False)])
-    assert isclose(found[0].score, 24 * log10(0.5))
+    assert isclose(found[0].score, 24 * log10(0.5), rel_tol=1e-6)
 
 
 def test_empty_table_and_held_out_texts(spark):
