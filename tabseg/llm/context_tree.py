@@ -140,11 +140,12 @@ class _Block:
 
     def slices(self, kind: int, spread: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys ordered by slice, where each slice ends, and the place of every key among them."""
-        keys, at = np.unique(self.asked[kind][0], return_inverse=True)
+        found = pa.array(self.asked[kind][0]).dictionary_encode()  # several times faster than sorting all keys
+        keys, at = found.dictionary.to_numpy(), found.indices.to_numpy()
         place = mixed(keys >> _U(8 * (DEPTH - 1)) if kind == BYTES else keys) >> _U(64 - spread)
-        order = np.argsort(place, kind="stable")
-        back = np.empty(len(order), np.int64)
-        back[order] = np.arange(len(order))
+        order = np.lexsort((keys, place))
+        back = np.empty(len(order), np.int32)
+        back[order] = np.arange(len(order), dtype=np.int32)
         return keys[order], np.bincount(place.astype(np.int64), minlength=1 << spread).cumsum(), back[at]
 
 
