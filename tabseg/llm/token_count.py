@@ -14,7 +14,9 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +79,15 @@ def _word_counter(content: str) -> Callable[[str], int]:
 def count_memory(content: str) -> WordMemory:
     """A memory of words' token counts."""
     count = _word_counter(content)
-    return WordMemory(lambda words: [count(w) for w in words])
+    return WordMemory(lambda words: [count(w) for w in words], pa.int64())
+
+
+def count_texts(memory: WordMemory, texts: list[str | None]) -> list[int]:
+    """Each text's number of tokens, from a :func:`count_memory`."""
+    out = []
+    for counts, first in memory.values(texts):
+        out += np.diff(np.concatenate([[0], np.cumsum(counts.to_numpy())])[first]).tolist()
+    return out
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", out_col: str = "n_tokens") -> DataFrame:
@@ -91,6 +101,6 @@ def with_token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", o
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memory = count_memory(tokenizer)
         for texts in batches:
-            yield pd.Series([sum(counts) for counts in memory.values(texts.tolist())], dtype="int64")
+            yield pd.Series(count_texts(memory, texts.tolist()), dtype="int64")
 
     return docs.withColumn(out_col, n_tokens(F.col(text_col)))

@@ -2,7 +2,8 @@
 
 Byte-pair tokenizers treat every run of white space with the word after it on
 its own, so a text's tokens are its words' tokens in a row.  Words repeat; each
-task tokenizes a word once and looks it up afterwards.
+task tokenizes a word once and looks it up afterwards.  Word boundaries, distinct
+words and the tokens of a text are found for whole arrays of characters.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+
 #: Words each task remembers; further new words are tokenized every time.
 MEMORY_WORDS = 500_000
 
@@ -27,9 +30,45 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: of <|...|> tokens are not among it, because those tokens must stay in one piece.
 _PUNCTUATION = "!-/:;=?@\\[-`{}~"
 _LETTER = "A-Za-z0-9À-ÖØ-öø-ÿ"
-_WORD = re.compile(
-    f"[{_SPACE}]*(?:[{_LETTER}]++(?![^{_SPACE}{_PUNCTUATION}])|[^{_SPACE}]+)|[{_SPACE}]+"
-)
+_OTHER, _IS_SPACE, _IS_LETTER, _IS_PUNCTUATION = range(4)
+
+
+def _kinds() -> np.ndarray:
+    """The kind of every character up to U+3000; those after it are of no kind."""
+    characters = "".join(map(chr, range(0x3002)))
+    out = np.full(len(characters), _OTHER, np.uint8)
+    for kind, members in ((_IS_SPACE, _SPACE), (_IS_LETTER, _LETTER), (_IS_PUNCTUATION, _PUNCTUATION)):
+        out[[m.start() for m in re.finditer(f"[{members}]", characters)]] = kind
+    return out
+
+
+_KIND = _kinds()
+
+
+def words_of(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+    """All words of ``texts`` in order, and which one begins each text; one more entry ends the last.
+
+    A word is a run of white space with the characters after it, up to the next
+    white space or, if it begins with letters only, up to the punctuation after them.
+    """
+    data = "".join(texts).encode("utf-8")
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    kind = _KIND[np.minimum(points, len(_KIND) - 1)]
+    bounds = np.cumsum([0, *map(len, texts)])
+    begins = np.zeros(len(points) + 1, bool)
+    begins[bounds] = True
+    space = kind == _IS_SPACE
+    after_space = np.append(True, space)[:-1] if len(space) else space
+    runs = np.flatnonzero(~space & (after_space | begins[:-1]))  # where characters follow white space
+    begins[:-1] |= space & ~after_space
+    letters_end = np.flatnonzero(np.append((kind != _IS_LETTER) | begins[:-1], True))
+    ends = letters_end[np.searchsorted(letters_end, runs + (kind[runs] == _IS_LETTER))]
+    split = ends[(ends > runs) & (ends < len(points))]
+    begins[split[kind[split] == _IS_PUNCTUATION]] = True
+    at = np.flatnonzero(begins)
+    octets = np.concatenate([[0], np.cumsum(1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000), dtype=np.int32)])
+    words = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(octets[at].astype(np.int32)), pa.py_buffer(data))
+    return words, np.searchsorted(at, bounds)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,46 +92,32 @@ def load_tokenizer(content: str) -> Any:
 
 
 class WordMemory:
-    """Values of words, computed by ``compute`` for a list of new words at a time."""
+    """Values of words, of Arrow type ``kind``; ``compute`` gives them for a list of new words."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType):
+        self._compute, self._kind = compute, kind
         self._known: dict[str, Any] = {}
 
-    def values(self, texts: list[str | None]) -> Iterator[Iterator]:
-        """For each text the values of its words in order; none for null texts.
-
-        Each must be used up before the next is taken.  Only a few texts are
-        split into words at a time.
-        """
-        words, size = [], 0
+    def values(self, texts: list[str | None]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """For a few texts at a time, the values of all their words and where each text begins among them."""
+        group, size = [], 0
         for i, text in enumerate(texts, 1):
-            words.append(_WORD.findall(text) if text else [])
-            size += len(text or "")
+            group.append(text or "")
+            size += len(group[-1])
             if size >= _TOGETHER or i == len(texts):
-                value = self._lookup(set(chain.from_iterable(words)))
-                yield from (map(value, w) for w in words)
-                words, size = [], 0
+                words, first = words_of(group)
+                words = words.dictionary_encode()
+                yield self._lookup(words.dictionary.to_pylist()).take(words.indices), first
+                group, size = [], 0
 
-    def _lookup(self, words: set[str]) -> Callable[[str], Any]:
+    def _lookup(self, words: list[str]) -> pa.Array:
         known = self._known
-        new = list(words - known.keys())
+        new = [w for w in words if w not in known]
         fresh = dict(zip(new, self._compute(new))) if new else {}
         if len(known) + len(fresh) <= MEMORY_WORDS:
             known.update(fresh)
-            return known.__getitem__
-        return _Either(fresh, known).__getitem__
-
-
-class _Either(dict):
-    """Looks up the first mapping, then the second."""
-
-    def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self._second = second
-
-    def __missing__(self, key: str) -> Any:
-        return self._second[key]
+            fresh = known
+        return pa.array([fresh[w] if w in fresh else known[w] for w in words], self._kind)
 
 
 def id_memory(content: str) -> WordMemory:
@@ -103,10 +128,15 @@ def id_memory(content: str) -> WordMemory:
         encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in encoded]
 
-    return WordMemory(ids)
+    return WordMemory(ids, pa.binary())
 
 
 def encode_texts(memory: WordMemory, texts: list[str | None], end_id: int) -> list[bytes]:
     """Each text's token ids and ``end_id``, from an :func:`id_memory`."""
-    end = end_id.to_bytes(4, "little")
-    return [b"".join(values) + end for values in memory.values(texts)]
+    end, out = end_id.to_bytes(4, "little"), []
+    for ids, first in memory.values(texts):
+        _, offsets, data = ids.buffers()
+        at = np.frombuffer(offsets, np.int32)[ids.offset:][first].tolist() if len(ids) else [0] * len(first)
+        data = data.to_pybytes() if data else b""
+        out += [data[low:high] + end for low, high in zip(at, at[1:])]
+    return out

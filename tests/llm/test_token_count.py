@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabseg.llm.token_count import count_memory, with_token_counts
+from tabseg.llm.token_count import count_memory, count_texts, with_token_counts
 from tabseg.llm.tokens import encode_texts, id_memory, load_tokenizer, tokenizer_file
 
 TEXTS = [
@@ -25,7 +25,7 @@ def check(texts):
         want = [direct(name, t) for t in texts]
         got = [[int.from_bytes(b[i:i + 4], "little") for i in range(0, len(b), 4)] for b in encode_texts(id_memory(content), texts, 7)]
         assert got == [ids + [7] for ids in want]
-        assert [sum(v) for v in count_memory(content).values(texts)] == [len(ids) for ids in want]
+        assert count_texts(count_memory(content), texts) == [len(ids) for ids in want]
 
 
 def test_listed_texts():
