@@ -2,7 +2,7 @@
 
 Byte-pair tokenizers treat every run of white space with the word after it on
 its own, so a text's tokens are its words' tokens in a row.  Words repeat; each
-task tokenizes a word once and looks it up afterwards.  Word boundaries, distinct
+worker process tokenizes a word once and looks it up afterwards, also for later tasks.  Word boundaries, distinct
 words and the tokens of a text are found for whole arrays of characters.
 """
 
@@ -18,7 +18,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-#: Words each task remembers; further new words are tokenized every time.
+#: Words each worker process remembers; further new words are tokenized every time.
 MEMORY_WORDS = 500_000
 
 #: Characters that are split into words at a time.
@@ -107,7 +107,7 @@ class WordMemory:
             if size >= _TOGETHER or i == len(texts):
                 words, first = words_of(group)
                 words = words.dictionary_encode()
-                yield self._lookup(words.dictionary.to_pylist()).take(words.indices), first
+                yield self._lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices), first
                 group, size = [], 0
 
     def _lookup(self, words: list[str]) -> pa.Array:
@@ -116,10 +116,11 @@ class WordMemory:
         fresh = dict(zip(new, self._compute(new))) if new else {}
         if len(known) + len(fresh) <= MEMORY_WORDS:
             known.update(fresh)
-            fresh = known
+            return pa.array(list(map(known.__getitem__, words)), self._kind)
         return pa.array([fresh[w] if w in fresh else known[w] for w in words], self._kind)
 
 
+@lru_cache(maxsize=1)
 def id_memory(content: str) -> WordMemory:
     """A memory of words' token ids, as little-endian unsigned 32-bit integers."""
     tokenizer = load_tokenizer(content)
