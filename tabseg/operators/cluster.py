@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabseg.operators.layout import by_value
+from tabseg.operators.layout import by_value, with_place
 from tabseg.operators.mixture import FIT_PARTITIONS, GaussianMixtureFit, fit_mixture
 
 ALGORITHMS = ("GMM", "KMeans")
@@ -112,7 +112,7 @@ def fit_clusters(
         return FittedClusters(algorithm, k, seed, fit)
     if algorithm != "KMeans":
         raise ParameterError(f"unknown algorithm {algorithm!r}")
-    data = by_value(df, layout or [features_col], partitions or KMEANS_PARTITIONS)
+    data = by_value(df, layout or [features_col], partitions or KMEANS_PARTITIONS, [features_col])
     data = with_vector(data, features_col).select(VECTOR_COL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = kmeans_estimator(k, seed, max_iter, tol).fit(data)
@@ -129,9 +129,9 @@ def fit_best_of_seeds(
 
     Ties go to the earlier seed in ``seeds``.
     """
-    data = df.select(*dict.fromkeys([features_col, *(layout or [])])).persist(StorageLevel.MEMORY_AND_DISK)
+    data = with_place(df, layout or [features_col], [features_col]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [FittedClusters("GMM", k, seed, fit_mixture(data, k, seed, features_col, partitions=partitions or FIT_PARTITIONS, layout=layout))
+        fits = [FittedClusters("GMM", k, seed, fit_mixture(data, k, seed, features_col, partitions=partitions or FIT_PARTITIONS))
                 for seed in seeds]
     finally:
         data.unpersist()

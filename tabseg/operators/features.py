@@ -289,7 +289,7 @@ class FeatureState:
 
     def save(self, path: str) -> None:
         """Write manifest, statistics and settings as Parquet under ``path``."""
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         self.manifest(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/manifest")
         self.state_frame(spark).write.mode("overwrite").parquet(f"{path}/state")
         spark.createDataFrame(

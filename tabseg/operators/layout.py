@@ -26,11 +26,20 @@ def stable_layout(df: DataFrame, key: str, partitions: int = 10, part_col: str |
     return out
 
 
-def by_value(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
-    """Lay rows out by the values of ``columns`` alone: the same rows always lie alike.
+PLACE = "__place"
+
+
+def with_place(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
+    """Only the columns ``keep``, and ``__place``: a hash of a row's values in ``columns``."""
+    return df.select(*map(qcol, keep), F.xxhash64(*map(qcol, columns)).alias(PLACE))
+
+
+def by_value(df: DataFrame, columns: list[str], partitions: int, keep: list[str]) -> DataFrame:
+    """Lay out the columns ``keep`` by the values of ``columns`` alone: the same rows always lie alike.
 
     Neither the order of the rows, nor the files they come from, nor the
-    cluster's size makes a difference to a fit on the result.
+    cluster's size makes a difference to a fit on the result.  Only ``keep`` and
+    one hash a row are moved.  Rows from :func:`with_place` use the hash they have.
     """
-    place = F.xxhash64(*map(qcol, columns))
-    return df.repartition(partitions, place).sortWithinPartitions(place)
+    placed = df if PLACE in df.columns else with_place(df, columns, keep)
+    return placed.repartition(partitions, PLACE).sortWithinPartitions(PLACE).select(*map(qcol, keep))

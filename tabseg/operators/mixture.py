@@ -204,7 +204,7 @@ class GaussianMixtureFit:
 
     def save(self, path: str) -> None:
         """Write the mixture to a new folder, one row per component."""
-        p, spark = self.params, SparkSession.getActiveSession()
+        p, spark = self.params, SparkSession.builder.getOrCreate()
         rows = [
             (j, float(p.weights[j]), p.means[j].tolist(), p.covariances[j].ravel().tolist(), float(self.log_likelihood),
              self.iterations, self.features_col)
@@ -240,7 +240,7 @@ def fit_mixture(
     how the table is stored or on the number of cores.
     """
     spark = df.sparkSession
-    data = by_value(df, layout or [features_col], partitions).select(features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    data = by_value(df, layout or [features_col], partitions, [features_col]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         km = KMeans(k=k, seed=seed, featuresCol="__v").fit(data.select(array_to_vector(features_col).alias("__v")))
         centres = np.array([np.asarray(c) for c in km.clusterCenters()])

@@ -51,6 +51,18 @@ class FeatureTable:
         """An input column of the table under its original name."""
         return qcol(self.source_names[name])
 
+    def fit(self, algorithm: str, k: int, seed: int, partitions: int | None = None, restarts: int = 1) -> cluster.FittedClusters:
+        """Fit clusters to the features, laid out by the source columns.
+
+        Every fit of the same table and settings gives the same clusters, in any job.
+        Of a mixture's ``restarts``, with consecutive seeds, the one with the best
+        log-likelihood counts.
+        """
+        layout = list(self.source_names.values())
+        if algorithm == "GMM" and restarts > 1:
+            return cluster.fit_best_of_seeds(self.frame, k, [*range(seed, seed + restarts)], FEATURES, partitions, layout)[0]
+        return cluster.fit_clusters(self.frame, algorithm, k, seed, FEATURES, partitions=partitions, layout=layout)
+
 
 def to_positional(df: DataFrame, state: FeatureState) -> DataFrame:
     """Input columns under positional names; each keeps its original name as metadata."""
@@ -157,11 +169,7 @@ def cluster_feature_table(
     seeds, the one with the best log-likelihood counts.
     """
     cluster.check_parameters(algorithm, k, None, [])
-    layout = list(ft.source_names.values())
-    if algorithm == "GMM" and restarts > 1:
-        fitted, _ = cluster.fit_best_of_seeds(ft.frame, k, [*range(seed, seed + restarts)], FEATURES, partitions, layout)
-    else:
-        fitted = cluster.fit_clusters(ft.frame, algorithm, k, seed, FEATURES, partitions=partitions, layout=layout)
+    fitted = ft.fit(algorithm, k, seed, partitions, restarts)
     # Score only the columns the result needs (mixtures score in Python workers).
     wanted = set(keys) | {r.name for r in ft.state.roles if r.role in (NUMERIC, CATEGORICAL, TARGET)}
     narrow = ft.frame.select(*[ft.source_names[n] for n in ft.source_names if n in wanted], FEATURES)

@@ -285,7 +285,7 @@ def score_new_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_shopper_segments(spark: SparkSession, df: DataFrame, out: str) -> tuple[str, str]:
     """Fit feature state and k-means on older shoppers; save both."""
     ft = jobs.prepare_features(shopper_fit_rows(df), SHOPPER_TARGET, out)
-    fitted = cluster.fit_clusters(ft.frame, "KMeans", 6, 3, jobs.FEATURES)
+    fitted = ft.fit("KMeans", 6, 3)
     model_path = f"{out}/kmeans_model"
     fitted.model.write().overwrite().save(model_path)
     return ft.state_path, model_path
@@ -398,7 +398,7 @@ def kmeans_centres_flowers(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means centres, sizes and costs for the specimen feature vectors."""
     df = read_table(spark, base_dir, "flowers")
     ft = jobs.prepare_features(df, FLOWER_TARGET, run_dir(spark, "kmeans_centres_flowers"))
-    fitted = cluster.fit_clusters(ft.frame, "KMeans", 3, 3, jobs.FEATURES)
+    fitted = ft.fit("KMeans", 3, 3)
     centres = fitted.centres()
     summary = cluster.cluster_summary(fitted.transform(ft.frame), centres)
     table = spark.createDataFrame(list(enumerate(centres)), "prediction int, centre array<double>")
@@ -409,7 +409,7 @@ def cluster_size_summary_shoppers(spark: SparkSession, base_dir: str) -> DataFra
     """Size, share and within-cluster squared error of each k-means shopper segment."""
     df = read_table(spark, base_dir, "shoppers")
     ft = jobs.prepare_features(df, SHOPPER_TARGET, run_dir(spark, "cluster_size_summary_shoppers"))
-    fitted = cluster.fit_clusters(ft.frame, "KMeans", 6, 3, jobs.FEATURES)
+    fitted = ft.fit("KMeans", 6, 3)
     return cluster.cluster_summary(fitted.transform(ft.frame), fitted.centres())
 
 
@@ -417,7 +417,7 @@ def mixture_collapse_check_digits(spark: SparkSession, base_dir: str) -> DataFra
     """Whether a 10-component mixture fitted to the scaled digit features collapsed."""
     df = read_table(spark, base_dir, "digits")
     ft = jobs.prepare_features(df, DIGIT_TARGET, run_dir(spark, "mixture_collapse_check_digits"))
-    fitted = cluster.fit_clusters(ft.frame, "GMM", 10, 3, jobs.FEATURES, partitions=DIGIT_PARTITIONS)
+    fitted = ft.fit("GMM", 10, 3, partitions=DIGIT_PARTITIONS)
     return cluster.collapse_profile(fitted.transform(ft.frame), 10)
 
 
@@ -425,7 +425,7 @@ def gmm_best_of_restarts_passengers(spark: SparkSession, base_dir: str) -> DataF
     """The passenger mixture with the best log-likelihood over seeds 3 to 7."""
     df = read_table(spark, base_dir, "passengers")
     ft = jobs.prepare_features(df, PASSENGER_TARGET, run_dir(spark, "gmm_best_of_restarts_passengers"))
-    best, _ = cluster.fit_best_of_seeds(ft.frame, 3, [3, 4, 5, 6, 7], jobs.FEATURES)
+    best = ft.fit("GMM", 3, 3, restarts=5)
     scored = best.transform(ft.frame)
     return scored.select(
         ft.column(PASSENGER_KEY).alias(PASSENGER_KEY),

@@ -12,7 +12,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +66,35 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file: header field names (byte order mark removed) and count."""
-    fields = csvtext.raw_fields(csvtext.strip_bom(F.col("line")))
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(fields, csvtext.unquote).alias("names"),
-    ).withColumn("n_header", F.size("names"))
+    first = lines.where(F.col("line_no") == 1)
+    names = csvtext.csv_fields(csvtext.strip_bom(F.col("line")))["fields"]
+    return first.select("file_name", names.alias("names")).withColumn("n_header", F.size("names"))
+
+
+def unique_names(names: list[str], taken: tuple[str, ...] = ()) -> list[str]:
+    """Column names for a table: empty and repeated ones (in any case) get their position, from 0."""
+    lower = [*(n.lower() for n in (*names, *taken))]
+    out: list[str] = []
+    for i, name in enumerate(names):
+        found = name or f"_c{i}"
+        if lower.count(found.lower()) > 1:
+            found = f"{name}{i}"
+        while found.lower() in {n.lower() for n in (*out, *taken)} or (found != name and found.lower() in lower):
+            found += "_"
+        out.append(found)
+    return out
+
+
+def upload_folder(file_name: str) -> str:
+    """A folder name for an uploaded file; different files have different ones.
+
+    Letters, digits, dots and dashes stay.  Anything that could lead to another
+    folder, or that Spark would skip, is escaped.
+    """
+    name = quote(file_name, safe="")
+    if not name or name[0] in "._":
+        name = f"%{ord(name[0]):02X}{name[1:]}" if name else "%"
+    return name if len(name) <= 200 else f"{name[:150]}-{hashlib.sha256(file_name.encode()).hexdigest()}"
 
 
 def _join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -90,9 +116,8 @@ def infer_uploaded_schema(lines: DataFrame) -> DataFrame:
     headers = _headers(lines)
     tokens = (
         _join_headers(_data_lines(lines), headers.select("file_name", "n_header"))
-        .select("file_name", "n_header", F.posexplode(csvtext.raw_fields(F.col("line"))).alias("pos", "raw"))
+        .select("file_name", "n_header", F.posexplode(csvtext.csv_fields(F.col("line"))["fields"]).alias("pos", "token"))
         .where(F.col("pos") < F.col("n_header"))
-        .select("file_name", "pos", csvtext.unquote(F.col("raw")).alias("token"))
         .where(F.col("token") != "")
     )
     flags = csvtext.token_flags(F.col("token"))
@@ -130,14 +155,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     Reasons, first match wins: ``unclosed quote``, ``too many fields``,
     ``too few fields``.  Empty lines are skipped.
     """
-    n = csvtext.field_count(F.col("line"))
+    n = F.size("split.fields")
     reason = (
-        F.when(csvtext.has_unclosed_quote(F.col("line")), "unclosed quote")
+        F.when(F.col("split.unclosed"), "unclosed quote")
         .when(n > F.col("n_header"), "too many fields")
         .when(n < F.col("n_header"), "too few fields")
     )
     return (
         _join_headers(_data_lines(lines), _headers(lines).select("file_name", "n_header"))
+        .withColumn("split", csvtext.csv_fields(F.col("line")))
         .select("file_name", "line_no", reason.alias("reason"), "line")
         .where(F.col("reason").isNotNull())
     )
@@ -165,8 +191,11 @@ def uploaded_schemas(lines: DataFrame) -> list[UploadedFile]:
     return out
 
 
-def typed_rows(lines: DataFrame, upload: UploadedFile, exclude: DataFrame | None = None) -> DataFrame:
-    """The data lines of one file parsed into its inferred types by Spark's CSV parser."""
+def typed_rows(lines: DataFrame, upload: UploadedFile, exclude: DataFrame | None = None, line_no: str | None = None) -> DataFrame:
+    """The data lines of one file parsed into its inferred types by Spark's CSV parser.
+
+    With ``line_no``, a first column of that name holds each line's number.
+    """
     rows = _data_lines(lines.where(F.col("file_name") == upload.file_name))
     if exclude is not None:
         rows = rows.join(exclude.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
@@ -175,8 +204,9 @@ def typed_rows(lines: DataFrame, upload: UploadedFile, exclude: DataFrame | None
         upload.ddl(),
         {"mode": "PERMISSIVE", "dateFormat": csvtext.DATE_FORMAT, "timestampFormat": csvtext.TIMESTAMP_FORMAT},
     ).alias("r")
-    return rows.select(parsed).select(
-        *[F.col(f"r.c{i}").alias(name) for i, name in enumerate(upload.names)]
+    names = unique_names(upload.names, (line_no, "prediction") if line_no else ())
+    return rows.select("line_no", parsed).select(
+        *([F.col("line_no").alias(line_no)] if line_no else []), *[F.col(f"r.c{i}").alias(name) for i, name in enumerate(names)]
     )
 
 
@@ -194,10 +224,17 @@ def uploaded_row_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_file(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Uploaded lines stored apart for each file, so that reading one file reads no other."""
+    path = f"{out_dir}/_lines"
+    lines.select("line_no", "line", "file_name").write.mode("overwrite").partitionBy("file_name").parquet(path)
+    return lines.sparkSession.read.schema("line_no bigint, line string, file_name string").parquet(path)
+
+
 def ingest_uploaded(
     lines: DataFrame, out_dir: str, quarantine: bool = False
 ) -> DataFrame:
-    """Write one typed Parquet table per uploaded file under ``out_dir``.
+    """Write one typed Parquet table per uploaded file under ``out_dir``, in its :func:`upload_folder`.
 
     With ``quarantine``, malformed lines go to ``out_dir/_quarantine`` and
     only the remaining lines are ingested.  Returns the per-file row and
@@ -209,6 +246,7 @@ def ingest_uploaded(
         bad = malformed_lines(lines)
         write_parquet(bad, f"{out_dir}/_quarantine")
         bad = lines.sparkSession.read.parquet(f"{out_dir}/_quarantine")
+    stored = lines_by_file(lines, out_dir)
     for upload in uploaded_schemas(lines):
-        write_parquet(typed_rows(lines, upload, bad), f"{out_dir}/{upload.file_name}")
+        write_parquet(typed_rows(stored, upload, bad), f"{out_dir}/{upload_folder(upload.file_name)}")
     return uploaded_row_counts(lines)

@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabseg.functions.missing import qcol
+
 
 def fingerprint(*parts) -> str:
     """A stable digest of JSON-serialisable parts."""
@@ -34,7 +36,9 @@ def content_fingerprint(df: DataFrame) -> str:
 
     One aggregation pass; repeated rows count every time.
     """
-    h = F.pmod(F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns]), F.lit(2_147_483_647))
+    columns = [qcol(c) for c in df.columns]
+    # The hash skips NULLs, so where they are is hashed too.
+    h = F.pmod(F.xxhash64(*columns, *[c.isNull() for c in columns]), F.lit(2_147_483_647))
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("h")).first()
     return fingerprint(sorted(df.inputFiles()), df.schema.simpleString(), int(row["n"]), str(row["h"]))
 

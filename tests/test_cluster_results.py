@@ -120,3 +120,9 @@ def test_export_in_several_files(spark, tmp_dir):
     df = blobs(spark, 200).repartition(3)
     jobs.cluster_table(df, "KMeans", 3, 3, "g", tmp_dir, keys=["c_custkey"], one_file=False)
     assert spark.read.option("header", True).csv(f"{tmp_dir}/result_csv").count() == 200
+
+
+def test_every_job_describes_the_exported_segments(spark, sf001):
+    exported = q.segment_shoppers_kmeans(spark, sf001).groupBy("prediction").count().collect()
+    described = q.cluster_size_summary_shoppers(spark, sf001).select("prediction", "size").collect()
+    assert {tuple(r) for r in described} == {tuple(r) for r in exported}

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tabseg.functions.csvtext import split_line
 from tabseg.sources import csv as csv_io
 from tabseg.sources.parquet import OverlapError, write_parquet
 
@@ -48,6 +49,35 @@ def test_inferred_types(spark):
     assert ("dirty.csv", "a") in got and ("dirty.csv", "b.c") in got and ("dirty.csv", "d e") in got
 
 
+def uploaded(spark, name, *lines):
+    return spark.createDataFrame([(name, i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no bigint, line string")
+
+
+def test_quotes_count_only_where_they_open_a_field(spark):
+    lines = uploaded(spark, "q.csv", "a,b,c", '1,5" pipe,3', '1,5" x,6" y', '1,"a ""b"", c",', '1,"open,3', '1,"x"y,2', ',,')
+    assert csv_io.malformed_lines(lines).select("line_no", "reason").collect() == [(5, "unclosed quote")]
+    assert split_line('1,"a ""b"", c",') == (["1", 'a "b", c', ""], False)
+    assert split_line('"x"y,""') == (["xy", ""], False)
+
+
+def test_a_very_long_line_is_split(spark):
+    n = 200_000
+    lines = uploaded(spark, "long.csv", "a", ",".join(['"x, ""y"""'] * n))
+    assert csv_io.malformed_lines(lines).first()["reason"] == "too many fields"
+    assert len(split_line(",".join(['"x, ""y"""'] * n))[0]) == n
+
+
+def test_repeated_header_names_and_unsafe_file_names(spark, tmp_dir):
+    lines = uploaded(spark, "../escaped.csv", "a,A,b,,a1,prediction", "1,2,3,4,5,6").union(uploaded(spark, "/x", "v", "1"))
+    csv_io.ingest_uploaded(lines, f"{tmp_dir}/out")
+    assert os.listdir(tmp_dir) == ["out"]
+    table = spark.read.parquet(f"{tmp_dir}/out/{csv_io.upload_folder('../escaped.csv')}")
+    assert table.columns == ["a0", "A1_", "b", "_c3", "a1", "prediction"] and table.first()[:] == (1, 2, 3, 4, 5, 6)
+    names = ["..", ".", "_x", "%2Fx", "/x", "x", "", "é" * 100, "é" * 101]
+    folders = [csv_io.upload_folder(n) for n in names]
+    assert len({*folders}) == len(names) and all("/" not in f and f[0] not in "._" and len(f) < 255 for f in folders)
+
+
 def test_dates_among_timestamps_are_timestamps(spark, tmp_dir):
     rows = [("m.csv", 1, "t"), ("m.csv", 2, "2020-01-01"), ("m.csv", 3, "2020-01-02 03:04:05")]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
