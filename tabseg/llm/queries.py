@@ -80,8 +80,9 @@ def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
     known = F.filter("spans", lambda s: s["kind"] != secrets.KINDS.index(secrets.RANDOM))
     return found.select(
-        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.KINDS if kind != secrets.RANDOM],
         F.sha2(secrets.described(known), 256).alias("base_sha256"), secrets.described(F.col("spans")).alias("spans"),
+        count(secrets.RANDOM).alias(f"n_{secrets.RANDOM}"),
     )
 
 
