@@ -14,9 +14,9 @@ Rules (applied to any table, given an optional target column):
   ``m - 1`` one-hot slots and the last-ranked level encodes as all zeros.
 * The vector is the categorical blocks in schema order, then the numerics.
 
-Fitting takes three scans whatever the number of columns: one aggregation for
-all numeric moments, one grouped count for all cardinalities, and one grouped
-count of the kept columns' levels.  The fitted state is a handful of numbers
+Fitting takes four scans whatever the number of columns: two exact aggregations
+for all means and deviations, one distinct count for all cardinalities, and one
+grouped count of the kept columns' levels.  The fitted state is a handful of numbers
 per column plus the vocabularies of kept columns; it is saved as Parquet and
 reloaded without refitting.  Applying it is a single projection of built-in
 column expressions (plus a join for any very large vocabulary), so scoring
@@ -337,7 +337,7 @@ def fit_feature_state(
     if cat_names:
         decisions = {
             r["column_name"]: (int(r["n_levels"]), bool(r["kept"]))
-            for r in profile.cardinality(profile.level_counts(df, cat_names, fill_value), n_rows, max_ratio).collect()
+            for r in profile.cardinality(profile.distinct_levels(df, cat_names, fill_value), n_rows, max_ratio).collect()
         }
         for name in cat_names:
             n_levels, kept = decisions[name]

@@ -11,11 +11,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabseg.functions.missing import FILL_VALUE, filled_level, qcol
+from tabseg.operators.exact import exact_sums
+from tabseg.operators.running import numbered
 
 DEFAULT_MAX_RATIO = 0.15
 
@@ -64,33 +66,25 @@ def numeric_long(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def numeric_moments(df: DataFrame, columns: list[str]) -> tuple[int, dict[str, NumericMoments]]:
-    """Row count and per-column moments of the present values, in one pass."""
+    """Row count and per-column moments of the present values, in two passes.
+
+    Sums are exact, so the result is the same to the last bit however the rows
+    are stored.  The second pass adds up squared distances from the mean.
+    """
     if not columns:
         return int(df.count()), {}
-    x = F.col("x")
-    present = F.when(~F.isnan(x), x)
-    stats = (
-        numeric_long(df, columns)
-        .groupBy("i")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(present).alias("m"),
-            F.count_if(x.isNull()).alias("z"),
-            F.count_if(F.coalesce(F.isnan(x), F.lit(False))).alias("q"),
-            F.avg(present).alias("a"),
-            F.var_samp(present).alias("v"),
-        )
-        .collect()
-    )
-    if not stats:  # no rows at all
-        return 0, {c: NumericMoments(c, 0, 0, 0, 0, None, None) for c in columns}
-    by_index = {r["i"]: r for r in stats}
-    n = int(stats[0]["n"])
+    values = [qcol(c).cast("double") for c in columns]
+    sums = exact_sums(df, values)
+    means = [s.over(s.present) if s.present else None for s in sums]
+    distances = [x - F.lit(mean) for x, mean in zip(values, means)]
+    squares = exact_sums(df, [d * d for d in distances]) if sums[0].rows > 1 else sums
     out = {}
-    for i, name in enumerate(columns):
-        r = by_index[i]
-        out[name] = NumericMoments(name, n, int(r["m"]), int(r["z"]), int(r["q"]), r["a"], r["v"])
-    return n, out
+    for name, s, mean, square in zip(columns, sums, means, squares):
+        variance = None
+        if s.present > 1:
+            variance = math.nan if s.infinite is not None else square.over(s.present - 1)
+        out[name] = NumericMoments(name, s.rows, s.present, s.nulls, s.nans, mean, variance)
+    return sums[0].rows, out
 
 
 def level_pairs(df: DataFrame, columns: list[str], fill_value: str = FILL_VALUE) -> DataFrame:
@@ -113,19 +107,31 @@ def level_counts(df: DataFrame, columns: list[str], fill_value: str = FILL_VALUE
     return level_pairs(df, columns, fill_value).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
+def distinct_levels(df: DataFrame, columns: list[str], fill_value: str = FILL_VALUE) -> DataFrame:
+    """``(column_name, digest)``: one row per level of every string column, to be counted.
+
+    A level of 16 bytes or more is represented by its 128-bit digest, so long
+    texts are not moved to be counted.  Shorter ones stand for themselves.
+    """
+    level = F.col("level")
+    digest = F.when(F.octet_length(level) < 16, level.cast("binary")).otherwise(F.unhex(F.md5(level)))
+    return level_pairs(df, columns, fill_value).select("column_name", digest.alias("digest")).distinct()
+
+
 def ranked_levels(counts: DataFrame) -> DataFrame:
     """Add ``rank``: 0 for the most frequent level, ties by ascending code point.
 
     String comparison in Spark is on UTF-8 bytes, which orders like code points.
+    A large vocabulary is sorted and numbered by several tasks.
     """
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("level").asc())
-    return counts.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
+    ranked = numbered(counts, ["column_name"], [F.col("n").desc(), F.col("level").asc()], "rank")
+    return ranked.withColumn("rank", (F.col("rank") - 1).cast("int"))
 
 
 def cardinality(
     counts: DataFrame, n_rows: int, max_ratio: float = DEFAULT_MAX_RATIO
 ) -> DataFrame:
-    """``(column_name, n_levels, n_rows, kept)`` from a level-count table.
+    """``(column_name, n_levels, n_rows, kept)`` from a table with one row per level.
 
     A column is kept when its exact number of levels is strictly below
     ``max_ratio * n_rows``.

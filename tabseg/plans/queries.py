@@ -88,7 +88,7 @@ def fill_missing_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _cardinality(df: DataFrame, target: str | None) -> DataFrame:
     cats = categorical_columns(column_roles(df.schema, target))
-    return profile.cardinality(profile.level_counts(df, cats), df.count()).select(
+    return profile.cardinality(profile.distinct_levels(df, cats), df.count()).select(
         "column_name", "n_levels", "n_rows", "kept"
     )
 

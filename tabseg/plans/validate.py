@@ -35,7 +35,7 @@ def has_usable_column(df: DataFrame, target: str | None, max_ratio: float = prof
         return True
     if not cats or n_rows == 0:
         return False
-    card = profile.cardinality(profile.level_counts(df, cats), n_rows, max_ratio)
+    card = profile.cardinality(profile.distinct_levels(df, cats), n_rows, max_ratio)
     return card.where("kept").limit(1).count() > 0
 
 
