@@ -72,3 +72,20 @@ def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, same), (4, same), (4, same), (9, same)], schema)
     got = sorted((str(r["doc_id"]), r["n_spans"], len(r["kept"])) for r in drop_repeated_substrings(docs).collect())
     assert got == [("4", 0, len(same))] * 2 + [("9", 1, 0), ("None", 0, len(same))]
+
+
+def test_one_passage_in_thousands_of_texts(spark):
+    pick = random.Random(4)
+    passage = "a licence line that stands in very many documents of this table, word for word"
+    noise = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=pick.randint(20, 60)))
+    rows = [(i, noise() + passage + noise()) for i in range(4000)]
+    got = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), r["n_spans"])
+           for r in drop_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+
+
+def test_different_texts_with_the_same_id(spark):
+    first, second = "the first text under this id, which is long enough to count", "something else entirely that no other row of the table holds"
+    docs = spark.createDataFrame([(1, first), (2, first), (2, second), (2, None)], "doc_id long, text string")
+    got = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in drop_repeated_substrings(docs).collect())
+    assert got == [(1, first), (2, ""), (2, ""), (2, second)]
