@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabseg.operators.encoded import written_out
 from tabseg.operators.features import FeatureState
 
 
@@ -76,8 +77,10 @@ def score_stream(
     from tabseg.operators.cluster import FittedClusters
 
     stream = file_stream(spark, folder, file_glob).where(keep_rows)
-    feats = state.transform(stream, "features", skip_unseen=True)
-    scored = FittedClusters("KMeans", 0, 0, model).transform(feats, "features")
-    out = scored.select(*[F.col(k) for k in keys], "features", "prediction")
+    feats = state.transform(stream, "encoded", skip_unseen=True, encoded=True)
+    scored = FittedClusters("KMeans", 0, 0, model).transform(feats, "encoded")
+    out = scored.select(*[F.col(k) for k in keys], "encoded", "prediction")
     run_available(out, sink_path, checkpoint_path)
-    return spark.read.parquet(sink_path)
+    # The vectors are stored in short form and written out when read.
+    found = spark.read.parquet(sink_path)
+    return found.select(*keys, written_out(feats, "encoded").alias("features"), "prediction")
