@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabseg.operators import cluster
 from tabseg.operators.assign import mixture_membership, nearest_centre
 from tabseg.operators.layout import stable_layout
+from tabseg.operators.mixture import Blocks, MixtureParams, log_joint
 from tabseg.plans import jobs
 
 from fixtures import blobs
@@ -137,3 +138,21 @@ def test_stable_layout_repeats(spark):
     for r in within:
         by_part.setdefault(r["p"], []).append(r["c_custkey"])
     assert all(v == sorted(v) for v in by_part.values())
+
+
+def test_mixture_leaves_out_components_without_a_share():
+    order, (n, m, k) = np.random.default_rng(5), (60, 200, 3)
+    centres, own = 20 * order.normal(size=(k, m)), np.arange(n) % k
+    x = centres[own] + order.normal(size=(n, m))
+    x[0] = centres[:2].mean(axis=0)  # lies between two components, so both have a share
+    centres[1] = centres[0] + 0.1
+    spread = np.array([np.diag(order.uniform(0.5, 2.0, m)) for _ in range(k)])
+    params = MixtureParams(Blocks(()), np.full(k, 1 / k), np.ones((k, 1)), centres, np.zeros((k, 1, m)), spread, 1e-6)
+    found = log_joint(np.zeros(n, np.int32), x, *params.factors())
+    variances = np.array([np.diag(s) for s in spread])
+    apart = ((x[:, None] - centres) ** 2 / variances).sum(axis=2)
+    whole = np.log(1 / k) - 0.5 * (apart + np.log(2 * np.pi * variances).sum(axis=1))
+    left_out = np.isneginf(found)
+    assert left_out.any() and not left_out.all(axis=1).any()
+    np.testing.assert_allclose(found[~left_out], whole[~left_out])
+    assert (np.exp(whole - whole.max(axis=1, keepdims=True))[left_out] == 0).all()
