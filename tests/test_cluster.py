@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabseg.operators import cluster
 from tabseg.operators.assign import mixture_membership, nearest_centre
+from tabseg.operators.features import FeatureState, NumericFeature
 from tabseg.operators.layout import stable_layout
 from tabseg.operators.mixture import Blocks, MixtureParams, log_joint
 from tabseg.plans import jobs
@@ -156,3 +157,14 @@ def test_mixture_leaves_out_components_without_a_share():
     assert left_out.any() and not left_out.all(axis=1).any()
     np.testing.assert_allclose(found[~left_out], whole[~left_out])
     assert (np.exp(whole - whole.max(axis=1, keepdims=True))[left_out] == 0).all()
+
+
+def test_large_feature_tables_are_split_more_finely_than_asked():
+    numerics = [NumericFeature(f"px{i}", "int", 1.0, 1.0) for i in range(784)]
+    state = FeatureState(None, "unknown", 0.15, 360_000, [], numerics, [])
+    seen = {}
+    table = jobs.FeatureTable("", "", state, None)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tabseg.operators.cluster.fit_clusters", lambda *args, **options: seen.update(options))
+        table.fit("GMM", 10, 3, partitions=2)
+    assert seen["partitions"] == 360_000 * 784 // jobs.PARTITION_NUMBERS
