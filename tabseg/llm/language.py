@@ -64,6 +64,16 @@ def _hashes(codes: np.ndarray, order: int) -> list[np.ndarray]:
     return out
 
 
+def _stretches(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Where to cut a list of texts so that each stretch has about ``_SLICE`` characters."""
+    low, size = 0, 0
+    for high, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= _SLICE or high == len(texts):
+            yield low, high
+            low, size = high, 0
+
+
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return at, table[at] == keys
@@ -131,19 +141,26 @@ def _count_grams(texts: list[str], order: int) -> pd.DataFrame:
     """Distinct n-grams of one language with their Kneser-Ney counts.
 
     The highest order has occurrences; an n-gram below it, the number of
-    different characters seen before it.
+    different characters seen before it.  Texts are read a stretch at a time, so
+    memory grows with the distinct n-grams and not with the texts.
     """
-    codes, _, _ = _stream(texts, order)
-    ending = _hashes(codes, order)
-    before = _hashes(np.concatenate([[np.uint32(_SPACE)], codes[:-1]]), order)
+    found = [[] for _ in range(order + 1)]
+    for low, high in _stretches(texts):
+        codes, _, _ = _stream(texts[low:high], order)
+        ending = _hashes(codes, order)
+        before = _hashes(np.concatenate([[np.uint32(_SPACE)], codes[:-1]]), order)
+        for n in range(1, order + 1):
+            grams, first, count = np.unique(ending[n], return_index=True, return_counts=True)
+            found[n].append((grams, before[n - 1][first], ending[n - 1][first], count))
     out = []
     for n in range(order, 0, -1):
-        grams, first, count = np.unique(ending[n], return_index=True, return_counts=True)
+        grams, context, suffix, count = map(np.concatenate, zip(*found.pop()))
+        grams, first, at = np.unique(grams, return_index=True, return_inverse=True)
         if n < order:
             _, count = np.unique(out[-1]["suffix"], return_counts=True)
-        out.append(pd.DataFrame({
-            "n": n, "gram": grams, "context": before[n - 1][first], "suffix": ending[n - 1][first], "count": count,
-        }))
+        else:
+            count = np.bincount(at, count).astype(np.int64)
+        out.append(pd.DataFrame({"n": n, "gram": grams, "context": context[first], "suffix": suffix[first], "count": count}))
     return pd.concat(out)
 
 
@@ -232,12 +249,8 @@ def identified_language(models: LanguageModels, text: Column) -> Column:
     @F.pandas_udf("language string, score double, accepted boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, parts, low, size = batch.tolist(), [], 0, 0
-            for high, text in enumerate(texts, 1):
-                size += len(text or "")
-                if size >= _SLICE or high == len(texts):
-                    parts.append(models.identify(texts[low:high]))
-                    low, size = high, 0
+            texts = batch.tolist()
+            parts = [models.identify(texts[low:high]) for low, high in _stretches(texts)]
             yield pd.concat(parts, ignore_index=True) if parts else models.identify([])
 
     return identify(text)

@@ -1,9 +1,12 @@
 """Language models: probabilities that sum to one, held-out accuracy and odd texts."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabseg.llm import language
 from tabseg.llm.language import (
     LanguageModels, _count_grams, _estimate, _stream, fit_language_models, identified_language,
 )
@@ -72,3 +75,18 @@ def test_nothing_to_learn_from(spark):
     assert models.languages == [] and isinstance(models, LanguageModels)
     got = docs.select(identified_language(models, F.col("text")).alias("f")).collect()
     assert [tuple(r["f"]) for r in got] == [("und", 0.0, False)] * 2
+
+
+def test_counting_needs_little_memory_and_no_text_boundary_matters():
+    pick = np.random.default_rng(4)
+    words = ["".join(pick.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    texts = [" ".join(pick.choice(words, 50_000)) for _ in range(10)] + ["", "ab"]
+    language._folding()  # is kept, so it does not count
+    tracemalloc.start()
+    found = _count_grams(texts, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * sum(map(len, texts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "_SLICE", 1 << 40)
+        assert found.equals(_count_grams(texts, 3))
