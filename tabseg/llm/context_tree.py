@@ -35,6 +35,8 @@ DEPTH = 5
 BLOCK = 3_600_000
 #: Characters of text for each slice of the counts.
 SLICE = 1 << 22
+#: Words of a block that are hashed together.
+WORDS_AT_ONCE = 1 << 15
 
 WORDS, BYTES = 0, 1
 _SPACE = " \t\n\v\f\r"
@@ -117,6 +119,16 @@ def _top_levels(rows: list[tuple]) -> dict[int, tuple]:
     return out
 
 
+def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of lower-cased words, some at a time: sums over all bytes of a block would take many times its size."""
+    keys = np.empty(len(starts), np.uint64)
+    for low in range(0, len(starts), WORDS_AT_ONCE):
+        some = slice(low, low + WORDS_AT_ONCE)
+        first = starts[low]
+        keys[some] = Substrings(lower_bytes(data[first:ends[some][-1]]))(starts[some] - first, ends[some] - first)
+    return keys | _U(1)
+
+
 class _Block:
     """What the parts of a block ask for: keys of a kind, and for each text part which of them are its own."""
 
@@ -130,11 +142,12 @@ class _Block:
         keys = data[at].astype(np.uint64)
         for i in range(1, DEPTH + 1):
             keys |= data[at - i].astype(np.uint64) << _U(8 * (DEPTH - i + 1))
+        del at
         spaced = np.frombuffer(b" ".join([b"", *(text for _, text, _ in parts), b""]), np.uint8)
         gap = _IS_SPACE[spaced]
         starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1, np.flatnonzero(~gap[:-1] & gap[1:]) + 1
         last = np.flatnonzero([last for *_, last in parts])  # the end of a text is a token with the key 0
-        words = np.concatenate([Substrings(lower_bytes(spaced))(starts, ends) | _U(1), np.zeros(len(last), np.uint64)])
+        words = np.concatenate([_word_keys(spaced, starts, ends), np.zeros(len(last), np.uint64)])
         of_word = np.concatenate([np.searchsorted(np.cumsum([1, *(sizes + 1)]), starts, "right") - 1, last])
         self.asked = {WORDS: (words, of_word), BYTES: (keys, owner)}
 

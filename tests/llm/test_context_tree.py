@@ -2,12 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from math import exp, isclose, lgamma, log, log10, pi
 
 from pyspark.sql import functions as F
 
-from tabseg.llm.context_tree import DEPTH, score_texts
+from tabseg.llm.context_tree import DEPTH, WORDS, _Block, score_texts
 
 
 def decisions(text):
@@ -90,3 +91,15 @@ def test_empty_table_and_held_out_texts(spark):
     rows = [(i, text() if i else "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=400))) for i in range(60)]
     found = {r.doc_id: r.score / r.n_bytes for r in score_texts(spark.createDataFrame(rows, docs.schema), F.col("doc_id") % 10 != 0).collect()}
     assert found[0] < 5 * found[10] and all(found[i] > -0.25 for i in (10, 20, 30, 40, 50))
+
+
+def test_words_of_a_block_are_hashed_in_little_memory():
+    text = b" ".join(b"Word%d" % (i % 5_000) for i in range(300_000))
+    tracemalloc.start()
+    block = _Block([(b"", text, True)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 55 * len(text)
+    words, _ = block.asked[WORDS]
+    assert len(words) == 300_001 and len(set(words.tolist())) == 5_001
+    assert (words[:5_000] == words[5_000:10_000]).all()
