@@ -43,6 +43,17 @@ def test_kmeans_recovers_planted_groups(spark, tmp_dir):
     assert result.columns == ["c_custkey", "x", "y", "g", "prediction"]
 
 
+def test_kmeans_in_blocks_finds_the_clusters_of_single_rows(spark, tmp_dir):
+    rows = [(i, "abcdefgh"[i * i % 7], float(i % 3 * 10 + i % 5), float(i % 3)) for i in range(200)]
+    ft = jobs.prepare_features(spark.createDataFrame(rows, "id bigint, kind string, x double, y double"), None, tmp_dir)
+    data = cluster.with_vector(ft.frame, jobs.ENCODED).select(cluster.VECTOR_COL).coalesce(1).persist()
+    estimator = cluster.kmeans_estimator(3, 3)
+    assert estimator.getSolver() == "block"
+    blocks, single = (sorted(map(list, e.fit(data).clusterCenters())) for e in (estimator, estimator.copy().setSolver("row")))
+    data.unpersist()
+    assert np.allclose(blocks, single, atol=1e-9)
+
+
 def test_gmm_best_of_seeds_recovers_groups(spark, tmp_dir):
     df = stable_layout(blobs(spark), "c_custkey", 4)
     ft = jobs.prepare_features(df, "g", tmp_dir)
