@@ -58,6 +58,7 @@ def _added_up(windows: pa.Table, least: int) -> tuple[pa.Table, np.ndarray]:
 
 def _windows(texts: list[Part], names: list[str]) -> tuple[pa.Table, np.ndarray]:
     """The windows of some texts (lang, columns ``names``, n), and hashes of their first two words."""
+    pa.default_memory_pool().release_unused()  # a worker process keeps what earlier texts needed
     raw = [part.text.encode("utf-8", "surrogatepass") for part in texts]
     data = lower_bytes(np.frombuffer(b"\n".join([b"", *raw, b""]), np.uint8))
     gap = _ENDS_WORD[data]
@@ -106,6 +107,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
             yield pd.DataFrame(rows, columns=["slice", "windows"])
 
     def met(group: pd.DataFrame) -> pd.DataFrame:
+        pa.default_memory_pool().release_unused()
         windows = pa.concat_tables(pa.ipc.open_stream(w).read_all() for w in group["windows"])
         return _added_up(windows, least)[0].to_pandas()
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert c.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_memory_of_earlier_texts_is_given_back(monkeypatch):
+    released = []
+    monkeypatch.setattr(c.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    windows, _ = c._windows([c.Part("en", "One two. three", "", True)], ["w1", "w2"])
+    assert windows["w1"].to_pylist() == ["one", "two", "three"]
+    assert released
