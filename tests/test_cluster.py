@@ -9,7 +9,7 @@ from tabseg.operators import cluster
 from tabseg.operators.assign import mixture_membership, nearest_centre
 from tabseg.operators.features import FeatureState, NumericFeature
 from tabseg.operators.layout import stable_layout
-from tabseg.operators.mixture import Blocks, MixtureParams, log_joint
+from tabseg.operators.mixture import Blocks, MixtureParams, given_slots, log_joint
 from tabseg.plans import jobs
 
 from fixtures import blobs
@@ -179,3 +179,25 @@ def test_large_feature_tables_are_split_more_finely_than_asked():
         patch.setattr("tabseg.operators.cluster.fit_clusters", lambda *args, **options: seen.update(options))
         table.fit("GMM", 10, 3, partitions=2)
     assert seen["partitions"] == 360_000 * 784 // jobs.PARTITION_NUMBERS
+
+
+def test_rows_with_the_same_categories_share_their_part_of_the_density():
+    order, blocks, n, k = np.random.default_rng(9), Blocks((2, 3)), 400, 2
+    levels = np.stack([order.integers(0, 3, n), order.integers(0, 4, n)], axis=1).astype(np.int32)
+    numbers = order.normal(size=(n, 2)) + levels
+    whole = np.hstack([np.eye(3)[levels[:, 0], :2], np.eye(4)[levels[:, 1], :3], numbers])
+    level, others = blocks.split(levels, numbers)
+    hot, weights = np.eye(4)[level], [0.5, 0.5]
+    means, shares = np.array([others.mean(axis=0), others.mean(axis=0) + 0.1]), np.tile(hot.mean(axis=0), (k, 1))
+    across = np.tile(hot.T @ others / n - np.outer(hot.mean(axis=0), others.mean(axis=0)), (k, 1, 1))
+    params = MixtureParams(blocks, np.array(weights), shares, means, across, np.tile(np.cov(others.T, bias=True) + 1e-6 * np.eye(4), (k, 1, 1)), 1e-6)
+    rows = blocks.sort(levels)
+    _, stretch, level, slots = blocks.alike(levels[rows])
+    factors = given_slots(level, slots, *params.factors())
+    assert factors[1].shape == (k, 12, 2)  # one row for each of the 12 pairs of levels, and numbers only
+    found = log_joint(stretch, numbers[rows], *factors)
+    for j in range(k):
+        apart, covariance = whole[rows] - params.means[j], params.covariances[j]
+        exponent = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(covariance), apart)
+        want = np.log(0.5) - 0.5 * (exponent + np.linalg.slogdet(2 * np.pi * covariance)[1])
+        np.testing.assert_allclose(found[:, j], want, rtol=1e-6)
