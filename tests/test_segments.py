@@ -5,10 +5,14 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tabseg.operators import cluster
+from tabseg.plans import jobs
 from tabseg.plans import queries as q
 from tabseg.plans import segments
 from tabseg.sources.parquet import read_table
 
+from fixtures import blobs
+
 
 def test_customers(spark, sf001):
     out = segments.segment_customers_kmeans(spark, sf001)
@@ -73,3 +77,12 @@ def test_profile(spark, sf001):
     country = [r for r in rows if r["column_name"] == "country"]
     assert len(country) == 6 * source.select("country").distinct().count()
     assert sum(r["n"] for r in country) == source.count()
+
+
+def test_fits_with_several_counts_share_one_copy_of_the_rows(spark, tmp_dir, monkeypatch):
+    ft = jobs.prepare_features(blobs(spark, 300), "g", tmp_dir)
+    alone = [ft.fit("KMeans", k, 3).centres() for k in (2, 3)]
+    laid_out, by_value = [], cluster.by_value
+    monkeypatch.setattr(cluster, "by_value", lambda *args: laid_out.append(args) or by_value(*args))
+    assert [fitted.centres() for fitted, _ in ft.fit_each((2, 3), 3)] == alone
+    assert len(laid_out) == 1
